@@ -1,0 +1,56 @@
+"""Sets of small integers packed into 64-bit words.
+
+A product's eligibility for a bounded list of profiles (or diets, or allergies)
+is kept as one bit per entry. Bits are merged across a code's versions with the
+``bit_or`` aggregate, which combines map-side, so a hot code never gathers its
+rows in one place.
+"""
+
+from __future__ import annotations
+
+from functools import reduce
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+WORD_BITS = 64
+
+
+def word_count(n: int) -> int:
+    return max(1, (n + WORD_BITS - 1) // WORD_BITS)
+
+
+def _bit_value(j: int) -> Column:
+    k = j % WORD_BITS
+    v = -(1 << 63) if k == 63 else (1 << k)
+    return F.lit(v).cast("long")
+
+
+def pack_bits(conditions: list[Column]) -> list[Column]:
+    """One long per 64 conditions; bit j is set when condition j is true."""
+    words = []
+    for w in range(word_count(len(conditions))):
+        parts = [
+            F.when(conditions[j], _bit_value(j)).otherwise(F.lit(0).cast("long"))
+            for j in range(w * WORD_BITS, min(len(conditions), (w + 1) * WORD_BITS))
+        ]
+        words.append(reduce(lambda a, b: a.bitwiseOR(b), parts) if parts else F.lit(0).cast("long"))
+    return words
+
+
+def has_bit(words: list[Column], j: int) -> Column:
+    """True when bit j is set."""
+    w = words[j // WORD_BITS]
+    return F.shiftright(w, j % WORD_BITS).bitwiseAND(F.lit(1).cast("long")) == 1
+
+
+def any_bit(words: list[Column]) -> Column:
+    return reduce(lambda a, b: a | b, [w != 0 for w in words])
+
+
+def set_bits(words: list[Column], n: int) -> Column:
+    """Array of the indices below n whose bit is set."""
+    return F.filter(
+        F.array(*[F.when(has_bit(words, j), F.lit(j)) for j in range(n)]),
+        lambda x: x.isNotNull(),
+    )
