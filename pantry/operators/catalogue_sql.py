@@ -126,3 +126,6 @@ REJECTS_BY_REASON_SQL = f"""WITH {PARSED_CTE},
     UNION ALL SELECT 'duplicate', sum(n - 1) FROM passing
     UNION ALL SELECT 'non_ascii', count(*) FROM passing WHERE NOT {_ASCII})
 SELECT reason, CAST(rows AS BIGINT) AS rows FROM counts WHERE rows > 0"""
+
+# The raw export itself, every column as text.
+RAW_CATALOGUE_SQL = "SELECT * FROM food_products"

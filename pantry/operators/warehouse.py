@@ -95,7 +95,7 @@ def menus_by_diet(
         .join(r, F.col("diet_id") == F.col("_rid"), "left")
         .join(holders, on="user_id", how="left")
         .join(complete, on="user_id", how="left")
-        .groupBy(F.col("_rid").alias("regime_id"))
+        .groupBy("_rid")
         .agg(
             F.count(F.lit(1)).alias("users"),
             F.count("_has").alias("with_menu"),
@@ -105,8 +105,8 @@ def menus_by_diet(
     all_diets = regimes.select("regime_id", "regime_name").unionByName(
         regimes.sparkSession.createDataFrame([(None, None)], "regime_id bigint, regime_name string")
     )
-    return all_diets.join(per_user, on=F.col("regime_id").eqNullSafe(per_user["regime_id"]), how="left").select(
-        all_diets["regime_id"],
+    return all_diets.join(per_user, F.col("regime_id").eqNullSafe(F.col("_rid")), "left").select(
+        "regime_id",
         "regime_name",
         F.coalesce("users", F.lit(0)).cast("bigint").alias("users"),
         F.coalesce("with_menu", F.lit(0)).cast("bigint").alias("with_menu"),
