@@ -162,10 +162,12 @@ def allocate_menus(
     pool = cut_lineage(profile_masks(candidates, profiles))
 
     word_names = [f"w{i}" for i in range(len(mask_columns(len(profiles))))]
-    signatures = pool.groupBy(*word_names).agg(F.count(F.lit(1)).alias("n"))
-    if signatures.count() <= max_signatures:
+    signatures = (
+        pool.groupBy(*word_names).agg(F.count(F.lit(1)).alias("n")).limit(max_signatures + 1).collect()
+    )
+    if len(signatures) <= max_signatures:
         result = _deal_by_signatures(
-            pool, signatures.collect(), waiting, profiles, seed, first_menu_id, rows_per_range
+            pool, signatures, waiting, profiles, seed, first_menu_id, rows_per_range
         )
     else:
         result = _deal_in_rounds(pool, waiting, profiles, seed, first_menu_id, rows_per_range)

@@ -37,10 +37,10 @@ class Profile:
 
 def bounded_collect(df: DataFrame, what: str, limit: int = MAX_ENTRIES) -> list:
     """Collects a small table after checking that it is small."""
-    n = df.count()
-    if n > limit:
-        raise ValueError(f"{what}: {n} rows, more than the {limit} that may be collected")
-    return df.collect()
+    rows = df.limit(limit + 1).collect()
+    if len(rows) > limit:
+        raise ValueError(f"{what}: more than the {limit} rows that may be collected")
+    return rows
 
 
 def term_condition(term: str | None) -> Column:
@@ -231,9 +231,69 @@ def profile_conditions(profiles: list[Profile]) -> list[Column]:
     return [profile_condition(p.calories_max, p.allergen_term) for p in profiles]
 
 
+def classify_rows(clean: DataFrame, profiles: list[Profile]) -> tuple[DataFrame, list[float], list[str]]:
+    """(code, _cc, _t0..) per clean row: the row's calorie class and term bits.
+
+    ``_cc`` counts the profile caps below the row's energy, so the row is
+    within cap i (ascending) exactly when i >= _cc; bit t of the ``_t`` words
+    is set when the row's allergens are known and do not mention term t. Each
+    row costs one comparison per distinct cap and one substring test per
+    distinct term, however many profiles combine them.
+    """
+    caps = sorted({p.calories_max for p in profiles})
+    terms = sorted({p.allergen_term for p in profiles if p.allergen_term is not None})
+    e = F.col("energy_kcal_100g")
+    below = [F.when(e > F.lit(c).cast("float"), 1).otherwise(0) for c in caps]
+    cc = F.when(e.isNull() | F.isnan(e), F.lit(len(caps))).otherwise(reduce(lambda a, b: a + b, below))
+    a = F.col("allergens")
+    term_words = pack_bits([a.isNotNull() & ~F.contains(a, F.lit(t)) for t in terms]) if terms else []
+    classified = clean.select(
+        "code", cc.cast("int").alias("_cc"), *[w.alias(f"_t{i}") for i, w in enumerate(term_words)]
+    )
+    return classified, caps, terms
+
+
 def profile_masks(clean: DataFrame, profiles: list[Profile]) -> DataFrame:
-    """(code, w0..) with one bit per profile the code is eligible for."""
-    return code_masks(clean.select("code", "energy_kcal_100g", "allergens"), profile_conditions(profiles))
+    """(code, w0..) with one bit per profile the code is eligible for.
+
+    Rows are first reduced to their (calorie class, term bits) class; the
+    classes present are bounded by the dimension tables, so they are collected
+    and turned into profile masks on the driver, and a broadcast join gives
+    every row its mask. Masks are merged per code with ``bit_or``.
+    """
+    from pantry.session import cut_lineage
+
+    spark = clean.sparkSession
+    classified, caps, terms = classify_rows(clean, profiles)
+    classified = cut_lineage(classified)
+    class_cols = [c for c in classified.columns if c != "code"]
+    classes = bounded_collect(classified.select(*class_cols).distinct(), "row classes")
+    n = len(profiles)
+    nwords = word_count(n)
+    table = []
+    for r in classes:
+        tbits = [r[f"_t{i}"] for i in range(len(class_cols) - 1)]
+        words = [0] * nwords
+        for p in profiles:
+            ok = caps.index(p.calories_max) >= r["_cc"]
+            if ok and p.allergen_term is not None:
+                t = terms.index(p.allergen_term)
+                ok = bool((tbits[t // 64] >> (t % 64)) & 1)
+            if ok:
+                words[p.index // 64] |= 1 << (p.index % 64)
+        words = [w - (1 << 64) if w >= (1 << 63) else w for w in words]
+        table.append((*[r[c] for c in class_cols], *words))
+    names = [f"w{i}" for i in range(nwords)]
+    schema = ", ".join(
+        ["_cc int"] + [f"{c} bigint" for c in class_cols[1:]] + [f"{w} bigint" for w in names]
+    )
+    mask_table = F.broadcast(spark.createDataFrame(table, schema))
+    return (
+        classified.join(mask_table, on=class_cols, how="inner")
+        .filter(any_bit([F.col(w) for w in names]))
+        .groupBy("code")
+        .agg(*[F.bit_or(w).alias(w) for w in names])
+    )
 
 
 def eligible_products(clean: DataFrame, user_profiles: DataFrame) -> DataFrame:

@@ -76,13 +76,17 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     return f"{base}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialises ``df`` in the shared checkpoint folder and drops its lineage.
+def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Writes ``df`` as a Parquet table in the shared checkpoint folder and
+    returns it read back, without its lineage.
 
-    A reliable checkpoint survives executor loss, unlike a local checkpoint.
+    Unlike ``DataFrame.checkpoint``, which computes the plan once for the action
+    and again to save it, this computes the plan once; unlike a local
+    checkpoint, the table survives the loss of any executor.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = scratch_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
