@@ -98,3 +98,22 @@ def grade_nova_matrix(clean: DataFrame) -> DataFrame:
         .groupBy("nutriscore_grade", "nova_group")
         .agg(F.count(F.lit(1)).alias("codes"))
     )
+
+
+def product_allergen_tags(clean: DataFrame) -> DataFrame:
+    """Each allergen tag of the clean catalogue and the distinct codes carrying it.
+
+    allergens is a comma list; tags are trimmed and kept as written (case
+    included), so the report shows exactly the text an allergy term is matched
+    against. Tag lists are split map-side and (tag, code) pairs deduplicated
+    with a partial aggregate before the shuffle.
+    """
+    tags = clean.select(
+        "code", F.explode(F.split(F.col("allergens"), ",")).alias("tag")
+    ).select("code", F.trim(F.col("tag")).alias("tag"))
+    return (
+        tags.filter(F.col("tag") != "")
+        .distinct()
+        .groupBy("tag")
+        .agg(F.count(F.lit(1)).alias("codes"))
+    )

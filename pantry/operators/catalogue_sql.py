@@ -17,8 +17,9 @@ def _float(c: str) -> str:
     )
 
 
-# The 20 used columns parsed from text, one row per raw row.
-PARSED_CTE = f"""parsed AS (
+def _parsed_cte(extra: str = "") -> str:
+    """The 20 used columns parsed from text, one row per raw row, plus ``extra``."""
+    return f"""parsed AS (
   SELECT
     CASE WHEN regexp_full_match(trim(code), '[0-9]+') THEN TRY_CAST(trim(code) AS BIGINT) END AS code,
     product_name, brands, categories, countries_tags, allergens,
@@ -27,9 +28,12 @@ PARSED_CTE = f"""parsed AS (
     CASE WHEN regexp_full_match(trim(nova_group), '[+-]?[0-9]+(\\.0*)?')
          THEN TRY_CAST(regexp_extract(trim(nova_group), '^[+-]?[0-9]+') AS INTEGER) END AS nova_group,
     {', '.join(_float(n) for n in NUTRIENTS)},
-    pnns_groups_1, pnns_groups_2
+    pnns_groups_1, pnns_groups_2{extra}
   FROM food_products)"""
 
+
+PARSED_CTE = _parsed_cte()
+
 _COLS = (
     "code, product_name, brands, categories, countries_tags, allergens, nutriscore_score, "
     "nutriscore_grade, nova_group, " + ", ".join(NUTRIENTS) + ", pnns_groups_1, pnns_groups_2"
@@ -129,3 +133,17 @@ SELECT reason, CAST(rows AS BIGINT) AS rows FROM counts WHERE rows > 0"""
 
 # The raw export itself, every column as text.
 RAW_CATALOGUE_SQL = "SELECT * FROM food_products"
+
+PRODUCT_ALLERGEN_TAGS_SQL = f"""WITH {CLEAN_CTES},
+  tags AS (SELECT DISTINCT code, trim(t) AS tag FROM clean, unnest(string_split(allergens, ',')) AS u(t))
+SELECT tag, count(*) AS codes FROM tags WHERE tag <> '' GROUP BY tag"""
+
+_ALL_RULES = f"{_REQUIRED} AND {_COUNTRY} AND {_GRADE} AND {_RANGES} AND {_ASCII}"
+
+# Every raw row that passes the cleaning rules (rounded, copies kept), with its
+# modification time when that is an integer.
+STAMPED_CLEAN_ROWS_SQL = f"""WITH {_parsed_cte(
+    ", CASE WHEN regexp_full_match(trim(last_modified_t), '[0-9]+') "
+    "THEN TRY_CAST(trim(last_modified_t) AS BIGINT) END AS last_modified_t")}
+SELECT {_ROUNDED}, last_modified_t FROM parsed
+WHERE {_ALL_RULES} AND last_modified_t IS NOT NULL"""

@@ -99,6 +99,11 @@ def grade_nova_matrix(spark: SparkSession, folder: str) -> DataFrame:
     return reports.grade_nova_matrix(clean_catalogue(spark, folder))
 
 
+def product_allergen_tags(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct allergen tags of the clean catalogue with their code counts."""
+    return reports.product_allergen_tags(clean_catalogue(spark, folder))
+
+
 def sample_rows(spark: SparkSession, folder: str, fraction: float = 0.1, seed: int = 42) -> DataFrame:
     """A seeded sample of the clean catalogue, each row kept with ``fraction``.
 
