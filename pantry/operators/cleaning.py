@@ -209,16 +209,12 @@ def row_reject_reason(tag: str = DEFAULT_COUNTRY_TAG) -> Column:
     )
 
 
-def split_catalogue(raw: DataFrame, tag: str = DEFAULT_COUNTRY_TAG) -> tuple[DataFrame, DataFrame]:
-    """Splits the raw export into kept rows and rejected rows with their reason.
+def split_by_row_rules(raw: DataFrame, tag: str = DEFAULT_COUNTRY_TAG) -> tuple[DataFrame, DataFrame]:
+    """Splits the raw export by the row rules.
 
-    Returns ``(kept, rejected)``: ``kept`` holds the 20 parsed, unrounded columns
-    of each kept row; ``rejected`` holds the 25 raw columns plus ``reason``.
-    Within a group of rows with the same parsed values exactly one row (the one
-    with the lowest row id) continues and the others are 'duplicate'. The
-    representative of each group comes from a ``min`` aggregate that combines
-    map-side, and rows meet it through an equi-join on the parsed values that
-    adaptive execution splits when one group is very large.
+    Returns ``(rejected, passing)``: ``rejected`` holds the 25 raw columns and
+    ``reason`` of rows failing a row rule; ``passing`` holds ``_row_id``, the
+    raw columns prefixed ``_raw_`` and the 20 parsed columns of the others.
     """
     prefixed = normalise_raw(raw).select(
         F.monotonically_increasing_id().alias("_row_id"),
@@ -227,26 +223,42 @@ def split_catalogue(raw: DataFrame, tag: str = DEFAULT_COUNTRY_TAG) -> tuple[Dat
     rows = prefixed.select(
         "*", *parse_expressions(lambda name: F.col(f"_raw_{name}"))
     ).withColumn("_reason", row_reject_reason(tag))
-    raw_out = [F.col(f"_raw_{c}").alias(c) for c in RAW_COLUMNS]
-
-    passing = rows.filter(F.col("_reason").isNull()).withColumn(
-        "_p", F.struct(*CATALOGUE_COLUMNS)
+    rejected = rows.filter(F.col("_reason").isNotNull()).select(
+        *[F.col(f"_raw_{c}").alias(c) for c in RAW_COLUMNS], F.col("_reason").alias("reason")
     )
-    keep = passing.groupBy("_p").agg(F.min("_row_id").alias("_keep_id"))
-    judged = passing.join(keep, on="_p", how="inner").withColumn(
+    return rejected, rows.filter(F.col("_reason").isNull()).drop("_reason")
+
+
+def judge_copies(passing: DataFrame) -> DataFrame:
+    """Adds ``_reason`` to rows that pass the row rules: 'duplicate' for all but
+    one row of each group with the same 20 parsed values, 'non_ascii' when the
+    kept row fails the ASCII rule, else NULL (the row is clean).
+
+    Each group's representative (lowest row id) comes from a ``min`` aggregate
+    that combines map-side; rows meet it through an equi-join on the parsed
+    values that adaptive execution splits when one group is very large.
+    """
+    keyed = passing.withColumn("_p", F.struct(*CATALOGUE_COLUMNS))
+    keep = keyed.groupBy("_p").agg(F.min("_row_id").alias("_keep_id"))
+    return keyed.join(keep, on="_p", how="inner").withColumn(
         "_reason",
         F.when(F.col("_row_id") != F.col("_keep_id"), F.lit("duplicate")).when(
             ~ascii_rule(), F.lit("non_ascii")
         ),
-    )
-    rejected = (
-        rows.filter(F.col("_reason").isNotNull())
-        .select(*raw_out, F.col("_reason").alias("reason"))
-        .unionByName(
-            judged.filter(F.col("_reason").isNotNull()).select(
-                *raw_out, F.col("_reason").alias("reason")
-            )
-        )
+    ).drop("_p", "_keep_id")
+
+
+def split_catalogue(raw: DataFrame, tag: str = DEFAULT_COUNTRY_TAG) -> tuple[DataFrame, DataFrame]:
+    """Splits the raw export into kept rows and rejected rows with their reason.
+
+    Returns ``(kept, rejected)``: ``kept`` holds the 20 parsed, unrounded columns
+    of each kept row; ``rejected`` holds the 25 raw columns plus ``reason``.
+    """
+    rule_rejects, passing = split_by_row_rules(raw, tag)
+    judged = judge_copies(passing)
+    raw_out = [F.col(f"_raw_{c}").alias(c) for c in RAW_COLUMNS]
+    rejected = rule_rejects.unionByName(
+        judged.filter(F.col("_reason").isNotNull()).select(*raw_out, F.col("_reason").alias("reason"))
     )
     kept = judged.filter(F.col("_reason").isNull()).select(*CATALOGUE_COLUMNS)
     return kept, rejected

@@ -7,12 +7,14 @@ Each function takes a session and the folder holding the tables
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pantry.operators import catalogue_reports as reports
 from pantry.operators import cleaning as C
 from pantry.operators.sampling import sample_rows as _sample
-from pantry.schemas import CATALOGUE_COLUMNS
-from pantry.session import scratch_dir
+from pantry.schemas import CATALOGUE_COLUMNS, RAW_COLUMNS
+from pantry.session import cut_lineage, scratch_dir
+from pantry.sources.versioned import write_version
 from pantry.sources.tables import CATALOGUE, read_table
 
 
@@ -115,10 +117,10 @@ def sample_rows(spark: SparkSession, folder: str, fraction: float = 0.1, seed: i
 
 
 def write_clean_catalogue(raw: DataFrame, target: str, partitions: int | None = None) -> DataFrame:
-    """Cleans ``raw`` and writes it to ``target`` as Parquet, replacing any
-    earlier table; returns the table as written."""
-    C.clean_products(raw, partitions=partitions).write.mode("overwrite").parquet(target)
-    return raw.sparkSession.read.parquet(target)
+    """Cleans ``raw`` into a new version of the clean table at ``target``, which
+    replaces the earlier one for readers; returns the table as written."""
+    path = write_version(C.clean_products(raw, partitions=partitions), target)
+    return raw.sparkSession.read.parquet(path)
 
 
 def clean_catalogue_job(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
@@ -128,12 +130,25 @@ def clean_catalogue_job(spark: SparkSession, folder: str, target: str | None = N
 
 
 def split_and_write(raw: DataFrame, clean_target: str, quarantine_target: str) -> DataFrame:
-    """Writes kept rows (cleaned, rounded) and rejected rows with their first
-    failing rule; returns the quarantine table as written."""
-    kept, rejected = C.split_catalogue(raw)
-    rejected.write.mode("overwrite").parquet(quarantine_target)
-    C.round_nutrients(kept).write.mode("overwrite").parquet(clean_target)
-    return raw.sparkSession.read.parquet(quarantine_target)
+    """Writes rejected rows with their first failing rule, and kept rows
+    (cleaned, rounded), each as a new version of its table; returns the
+    quarantine table as written.
+
+    Rows failing a row rule go straight to the quarantine. Passing rows are
+    judged against their copies once and staged, so the duplicate join runs a
+    single time for both outputs.
+    """
+    spark = raw.sparkSession
+    rule_rejects, passing = C.split_by_row_rules(raw)
+    judged = cut_lineage(C.judge_copies(passing), "judged")
+    raw_out = [F.col(f"_raw_{c}").alias(c) for c in RAW_COLUMNS]
+    rejected = rule_rejects.unionByName(
+        judged.filter(F.col("_reason").isNotNull()).select(*raw_out, F.col("_reason").alias("reason"))
+    )
+    path = write_version(rejected, quarantine_target)
+    kept = judged.filter(F.col("_reason").isNull()).select(*CATALOGUE_COLUMNS)
+    write_version(C.round_nutrients(kept), clean_target)
+    return spark.read.parquet(path)
 
 
 def quarantine_bad_products(

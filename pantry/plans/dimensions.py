@@ -15,6 +15,7 @@ from pantry.schemas import DIMENSION_SCHEMAS
 from pantry.session import scratch_dir
 from pantry.sources.delimited import read_delimited, write_delimited
 from pantry.sources.tables import Tables
+from pantry.sources.versioned import write_version
 
 # Separator of each seed file.
 SEED_SEPARATORS = {"users": ";", "regimes": ",", "allergies": ",", "countries": ","}
@@ -25,7 +26,9 @@ def write_seed_files(tables: dict[str, DataFrame], folder: str) -> dict[str, str
     paths = {}
     for name, df in tables.items():
         path = f"{folder.rstrip('/')}/{name}"
-        write_delimited(df.select(*DIMENSION_SCHEMAS[name].fieldNames()), path, SEED_SEPARATORS[name])
+        write_delimited(
+            df.select(*DIMENSION_SCHEMAS[name].fieldNames()), path, SEED_SEPARATORS[name], mode="errorifexists"
+        )
         paths[name] = path
     return paths
 
@@ -35,10 +38,9 @@ def load_seed_file(spark: SparkSession, name: str, path: str) -> DataFrame:
     return read_delimited(spark, path, SEED_SEPARATORS[name], schema=DIMENSION_SCHEMAS[name])
 
 
-def replace_table(df: DataFrame, path: str) -> DataFrame:
-    """Replaces the Parquet table at ``path`` with ``df``; returns the new table."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+def replace_table(df: DataFrame, table: str) -> DataFrame:
+    """Writes ``df`` as the new version of the table at ``table``; returns it."""
+    return df.sparkSession.read.parquet(write_version(df, table))
 
 
 def seed_dimensions(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:

@@ -14,13 +14,16 @@ where it left off without losing or repeating rows.
   it when a batch is replayed after a failure, so counts are never doubled.
 * ``merge_catalogue_updates`` upserts clean rows into a current-product table
   keyed by code, keeping the most recently modified version. The table is
-  bucketed by a hash of the code; a batch rewrites only the buckets it touches,
-  and the newest-wins rule makes a replayed batch harmless.
+  bucketed by a hash of the code; a batch writes a new version of only the
+  buckets it touches, and the newest-wins rule makes a replayed batch harmless.
+
+Nothing is ever deleted: replaced bucket versions and replayed attempts stay
+on storage for the owner of the table to clean up.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -35,6 +38,7 @@ from pantry.operators.cleaning import (
 )
 from pantry.schemas import ASCII_COLUMNS, CATALOGUE_COLUMNS, CATALOGUE_TYPES, DEFAULT_COUNTRY_TAG
 from pantry.session import cut_lineage, path_exists
+from pantry.sources.versioned import new_version_name
 
 DEFAULT_BUCKETS = 64
 
@@ -146,9 +150,10 @@ def stream_rejects_by_reason(
     outcomes = rules.unionByName(firsts)
 
     def write_counts(batch: DataFrame, batch_id: int) -> None:
+        # A replayed batch writes a second attempt; readers count one attempt per batch.
         batch.groupBy("outcome").agg(F.count(F.lit(1)).alias("rows")).coalesce(1).write.mode(
-            "overwrite"
-        ).parquet(f"{target.rstrip('/')}/batch_id={batch_id}")
+            "errorifexists"
+        ).parquet(f"{target.rstrip('/')}/batch_id={batch_id}/attempt={new_version_name()}")
 
     writer = (
         outcomes.writeStream.foreachBatch(write_counts)
@@ -169,7 +174,10 @@ def _all_ascii() -> Column:
 
 def reject_counts(spark: SparkSession, target: str) -> DataFrame:
     """Running totals per reason from the per-batch counts: reason, rows."""
-    totals = spark.read.parquet(target).groupBy("outcome").agg(F.sum("rows").alias("rows"))
+    counts = spark.read.parquet(target)
+    first_attempt = F.min("attempt").over(Window.partitionBy("batch_id"))
+    counts = counts.withColumn("_first", first_attempt).filter(F.col("attempt") == F.col("_first"))
+    totals = counts.groupBy("outcome").agg(F.sum("rows").alias("rows"))
     pivot = totals.agg(
         *[
             F.coalesce(F.sum(F.when(F.col("outcome") == o, F.col("rows"))), F.lit(0)).alias(o)
@@ -208,24 +216,45 @@ def newest_per_code(rows: DataFrame) -> DataFrame:
     )
 
 
-def merge_into_current(batch: DataFrame, target: str, buckets: int = DEFAULT_BUCKETS) -> None:
+def _latest_buckets(spark: SparkSession, target: str) -> DataFrame:
+    """Rows of the newest version of each bucket of the current-product table.
+
+    The table lives under ``batch_id=<n>/attempt=<a>/bucket=<k>``. A bucket's
+    newest version is the one from its largest batch; a batch replayed after a
+    failure may have several complete attempts, which are equal, and the first
+    is used. Versions are listed from partition values only.
+    """
+    data = spark.read.parquet(target)
+    versions = data.select("bucket", "batch_id", "attempt").distinct()
+    order = Window.partitionBy("bucket").orderBy(F.col("batch_id").desc(), F.col("attempt"))
+    newest = versions.withColumn("_n", F.row_number().over(order)).filter(F.col("_n") == 1).drop("_n")
+    return data.join(F.broadcast(newest), on=["bucket", "batch_id", "attempt"], how="left_semi")
+
+
+def merge_into_current(
+    batch: DataFrame, target: str, batch_id: int, buckets: int = DEFAULT_BUCKETS
+) -> None:
     """Upserts ``batch`` (clean rows with last_modified_t) into the bucketed
-    current-product table at ``target``; only touched buckets are rewritten."""
+    current-product table at ``target``.
+
+    Only the buckets the batch touches get a new version, written beside the
+    old ones (nothing is deleted); newest-wins makes a replayed batch harmless.
+    """
     spark = batch.sparkSession
-    best = newest_per_code(batch).withColumn("bucket", _bucket(buckets))
-    best = cut_lineage(best)
-    touched = [r["bucket"] for r in best.select("bucket").distinct().collect()]
+    best = cut_lineage(newest_per_code(batch).withColumn("bucket", _bucket(buckets)))
+    touched = [r["bucket"] for r in best.select("bucket").distinct().limit(buckets + 1).collect()]
     if not touched:
         return
     if path_exists(spark, target):
-        current = spark.read.parquet(target).filter(F.col("bucket").isin(touched))
-        merged = newest_per_code(best.drop("bucket").unionByName(current.drop("bucket")))
+        current = _latest_buckets(spark, target).filter(F.col("bucket").isin(touched))
+        merged = newest_per_code(
+            best.drop("bucket").unionByName(current.select(*CATALOGUE_COLUMNS, "last_modified_t"))
+        )
     else:
         merged = best.drop("bucket")
-    merged = cut_lineage(merged.withColumn("bucket", _bucket(buckets)))
-    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+    merged.withColumn("bucket", _bucket(buckets)).write.mode("errorifexists").partitionBy(
         "bucket"
-    ).parquet(target)
+    ).parquet(f"{target.rstrip('/')}/batch_id={batch_id}/attempt={new_version_name()}")
 
 
 def merge_catalogue_updates(
@@ -250,7 +279,7 @@ def merge_catalogue_updates(
     )
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_into_current(batch, target, buckets)
+        merge_into_current(batch, target, batch_id, buckets)
 
     writer = (
         counting.writeStream.foreachBatch(merge)
@@ -263,4 +292,4 @@ def merge_catalogue_updates(
 
 def current_products(spark: SparkSession, target: str) -> DataFrame:
     """The current-product table: one row per code with its last_modified_t."""
-    return spark.read.parquet(target).select(*CATALOGUE_COLUMNS, "last_modified_t")
+    return _latest_buckets(spark, target).select(*CATALOGUE_COLUMNS, "last_modified_t")

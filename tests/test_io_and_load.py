@@ -20,6 +20,7 @@ from pantry.schemas import MENU_DAYS_SCHEMA, RAW_COLUMNS
 from pantry.sources import jdbc
 from pantry.sources.delimited import read_delimited, write_delimited
 from pantry.sources.tables import Tables
+from pantry.sources.versioned import read_latest
 from pantry.sources.warehouse_store import ParquetWarehouse
 
 from compare import duck, rows_of_duck, rows_of_spark
@@ -58,7 +59,7 @@ def test_seed_files_round_trip_exactly(spark, odd_dir, tmp_path):
     report = dimensions.seed_dimensions(spark, odd_dir, str(tmp_path / "seeds")).collect()
     assert {r.table_name for r in report} == {"users", "regimes", "allergies", "countries"}
     assert all(r.same for r in report)
-    users = spark.read.parquet(str(tmp_path / "seeds" / "tables" / "users"))
+    users = read_latest(spark, str(tmp_path / "seeds" / "tables" / "users"))
     assert users.filter(F.col("country_code") == "NA").count() == Tables(
         spark, odd_dir
     ).users.filter(F.col("country_code") == "NA").count()
@@ -87,7 +88,7 @@ def test_jdbc_table_query_and_append(spark, odd_dir):
 
 def test_quarantine_and_kept_rows_partition_the_export(spark, odd_dir, tmp_path):
     rejected = catalogue.quarantine_bad_products(spark, odd_dir, str(tmp_path / "q"))
-    kept = spark.read.parquet(str(tmp_path / "q" / "clean"))
+    kept = read_latest(spark, str(tmp_path / "q" / "clean"))
     raw = Tables(spark, odd_dir).food_products
     assert rejected.count() + kept.count() == raw.count()
     assert rejected.columns == RAW_COLUMNS + ["reason"]
@@ -187,3 +188,10 @@ def test_seed_separator_survives_values(spark, tmp_path, sep):
     write_delimited(df, str(tmp_path / "s"), sep)
     back = read_delimited(spark, str(tmp_path / "s"), sep, schema="id bigint, name string, description string")
     assert same_rows(back, df)
+
+
+def test_replacing_a_table_keeps_the_old_version_readable_until_done(spark, small_dir, tmp_path):
+    target = str(tmp_path / "clean")
+    first = catalogue.clean_catalogue_job(spark, small_dir, target).count()
+    second = catalogue.clean_catalogue_job(spark, small_dir, target)
+    assert second.count() == first == read_latest(spark, target).count()
