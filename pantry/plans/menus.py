@@ -12,13 +12,17 @@ from pantry.operators.cleaning import one_row_per_code
 from pantry.operators.profiles import user_profiles
 from pantry.operators.sampling import pick_some
 from pantry.plans.catalogue import clean_catalogue
+from pantry.session import cut_lineage
 from pantry.sources.tables import Tables
 
 
 def allocation(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED) -> Allocation:
     """Allocates exclusive weekly menus to the users of ``folder``."""
     t = Tables(spark, folder)
-    return allocate_menus(clean_catalogue(spark, folder), t.users, t.regimes, t.allergies, seed=seed)
+    # The clean catalogue is read twice (eligibility, product rows); staging it
+    # once means the raw export is parsed once.
+    clean = cut_lineage(clean_catalogue(spark, folder), "clean")
+    return allocate_menus(clean, t.users, t.regimes, t.allergies, seed=seed)
 
 
 def generate_weekly_menus(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED) -> DataFrame:
