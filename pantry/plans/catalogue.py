@@ -140,6 +140,9 @@ def split_and_write(raw: DataFrame, clean_target: str, quarantine_target: str) -
     """
     spark = raw.sparkSession
     rule_rejects, passing = C.split_by_row_rules(raw)
+    # Passing rows are staged so their row ids are fixed once; both sides of
+    # the duplicate join and both outputs then read staged tables.
+    passing = cut_lineage(passing, "passing")
     judged = cut_lineage(C.judge_copies(passing), "judged")
     raw_out = [F.col(f"_raw_{c}").alias(c) for c in RAW_COLUMNS]
     rejected = rule_rejects.unionByName(
