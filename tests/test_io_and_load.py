@@ -15,13 +15,13 @@ from pantry.operators.allocation import allocate_menus
 from pantry.operators.cleaning import clean_products
 from pantry.operators.compare import same_rows
 from pantry.plans import catalogue, dimensions, menus
-from pantry.plans.pipeline import new_findings, run_menu_job
+from pantry.plans.pipeline import run_menu_job
 from pantry.schemas import MENU_DAYS_SCHEMA, RAW_COLUMNS
 from pantry.sources import jdbc
 from pantry.sources.delimited import read_delimited, write_delimited
 from pantry.sources.tables import Tables
 from pantry.sources.versioned import read_latest
-from pantry.sources.warehouse_store import ParquetWarehouse
+from pantry.sources.warehouse_store import ParquetWarehouse, new_findings
 
 from compare import duck, rows_of_duck, rows_of_spark
 
@@ -195,3 +195,19 @@ def test_replacing_a_table_keeps_the_old_version_readable_until_done(spark, smal
     first = catalogue.clean_catalogue_job(spark, small_dir, target).count()
     second = catalogue.clean_catalogue_job(spark, small_dir, target)
     assert second.count() == first == read_latest(spark, target).count()
+
+
+def test_a_run_breaking_a_key_is_rejected_and_never_appended(spark, tmp_path):
+    # Made-up run: two menus share id 1.
+    store = ParquetWarehouse(spark, str(tmp_path / "wh"))
+    staged = {
+        "menus": spark.createDataFrame([(1, 10), (1, 11)], "id bigint, user_id bigint"),
+        "products": spark.createDataFrame([], store.table("products").schema),
+        "menu_days": spark.createDataFrame([], MENU_DAYS_SCHEMA),
+    }
+    users = spark.createDataFrame([(10,), (11,)], "id bigint")
+    store.stage("bad", staged, spark.createDataFrame([], "user_id bigint, reason string"))
+    with pytest.raises(I.IntegrityError):
+        store.commit("bad", {"users": users})
+    assert store.table("menus").count() == 0
+    assert store.staged_runs() == []
