@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -172,6 +173,14 @@ def clean_products(
     return out.repartition(partitions) if partitions else out
 
 
+def cache_catalogue(clean: DataFrame) -> DataFrame:
+    """Keeps the clean catalogue in executor memory, spilling to disk, for jobs
+    that read it several times within one application. Cached blocks are lost
+    with their executor and recomputed from lineage; jobs that must survive
+    executor loss cheaply stage the catalogue as a table instead."""
+    return clean.persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def one_row_per_code(clean: DataFrame) -> DataFrame:
     """One clean row per code, every value taken from the same row.
 

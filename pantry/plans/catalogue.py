@@ -15,6 +15,7 @@ from pantry.operators.sampling import sample_rows as _sample
 from pantry.schemas import CATALOGUE_COLUMNS, RAW_COLUMNS
 from pantry.session import cut_lineage, scratch_dir
 from pantry.sources.versioned import write_version
+from pantry.sources.delimited import read_delimited
 from pantry.sources.tables import CATALOGUE, read_table
 
 
@@ -129,6 +130,13 @@ def clean_catalogue_job(spark: SparkSession, folder: str, target: str | None = N
     return write_clean_catalogue(raw_catalogue(spark, folder), target)
 
 
+def clean_export_job(spark: SparkSession, export_path: str, target: str, sep: str = "\t") -> DataFrame:
+    """Reads a delimited export with its header, every column as text (hyphen or
+    underscore nutrient names), cleans it and writes a new version of the
+    clean table at ``target``. A missing used column fails before writing."""
+    return write_clean_catalogue(read_delimited(spark, export_path, sep, header=True), target)
+
+
 def split_and_write(raw: DataFrame, clean_target: str, quarantine_target: str) -> DataFrame:
     """Writes rejected rows with their first failing rule, and kept rows
     (cleaned, rounded), each as a new version of its table; returns the

@@ -211,3 +211,14 @@ def test_a_run_breaking_a_key_is_rejected_and_never_appended(spark, tmp_path):
         store.commit("bad", {"users": users})
     assert store.table("menus").count() == 0
     assert store.staged_runs() == []
+
+
+def test_clean_export_job_reads_text_with_hyphenated_names(spark, odd_dir, tmp_path):
+    raw = Tables(spark, odd_dir).food_products.withColumnRenamed("saturated_fat_100g", "saturated-fat_100g")
+    write_delimited(raw.coalesce(1), str(tmp_path / "export"), "\t")
+    out = catalogue.clean_export_job(spark, str(tmp_path / "export"), str(tmp_path / "clean"))
+    assert rows_of_spark(out) == rows_of_duck(duck(odd_dir), CS.CLEAN_PRODUCTS_SQL)
+    broken = raw.drop("fat_100g")
+    write_delimited(broken.coalesce(1), str(tmp_path / "broken"), "\t")
+    with pytest.raises(ValueError):
+        catalogue.clean_export_job(spark, str(tmp_path / "broken"), str(tmp_path / "clean2"))
