@@ -1,7 +1,7 @@
 """Which products each diet, allergy or profile may receive.
 
 Diets, allergies and profiles are bounded by the dimension tables, so they are
-collected to the driver after a count check and turned into one condition per
+collected to the driver after a size check and turned into one condition per
 entry. Each clean row gets a bitmask of the entries it satisfies; masks are
 merged per code with ``bit_or`` (a code is eligible when any of its clean rows
 is). That is one shuffle of one row per code, never a products x profiles join.
