@@ -14,7 +14,10 @@ import pytest
 
 from pantry.operators import catalogue_sql as CS
 from pantry.operators import profiles_sql as PS
+from pantry.operators.allocation import allocate_menus
+from pantry.operators.cleaning import clean_products
 from pantry.plans import menus
+from pantry.sources.tables import Tables
 
 from compare import duck
 
@@ -43,10 +46,18 @@ def _row_eligible(row, cap, term):
     return row["allergens"] is not None and term not in row["allergens"]
 
 
-@pytest.fixture(scope="module", params=["medium_dir", "odd_dir"])
+@pytest.fixture(scope="module", params=["medium_dir", "odd_dir", "odd_dir:rounds"])
 def run(request, spark):
-    folder = request.getfixturevalue(request.param)
-    alloc = menus.allocation(spark, folder)
+    which, _, mode = request.param.partition(":")
+    folder = request.getfixturevalue(which)
+    if mode == "rounds":
+        # Forces the round-based method used when signatures are too many to collect.
+        t = Tables(spark, folder)
+        alloc = allocate_menus(
+            clean_products(t.food_products), t.users, t.regimes, t.allergies, max_signatures=0
+        )
+    else:
+        alloc = menus.allocation(spark, folder)
     return {
         "folder": folder,
         "menus": [r.asDict() for r in alloc.menus.collect()],
