@@ -6,8 +6,8 @@ two byte strings: ``data`` has the 1 to 4 bytes of each id, lowest first, and
 ``control`` has their lengths, 2 bits each and four to a byte. A decoder looks up a
 control byte in a table and gets four lengths at once.
 
-A folder of token files holds ``documents`` (doc_id, n_tokens, control, data; files and
-rows in ascending order of id) and ``ranks`` (the token ids by rank). Both are written
+A folder of token files holds ``documents`` (doc_id, n_tokens, control, data, and the ids
+before the document in its file; numbered files and their rows ascend by id) and ``ranks`` (the token ids by rank). Both are written
 by the cluster's own file committer, so a lost executor leaves no partial file.
 
 Each document ends with the id ``end``. Null text counts as empty. Strings of special
@@ -18,21 +18,24 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from pantry.llm.batches import small_batches
-from pantry.session import cut_lineage, scratch_dir
+from pantry.session import scratch_dir
 from pantry.sources.tables import read_table
 
-#: Words whose ids a worker keeps.
-_KEPT_WORDS = 400_000
+#: Words whose ids a worker keeps from batch to batch and from task to task.
+_KEPT_WORDS = 1_000_000
 _UNEVEN = re.compile(r" \s| $")
 _WORD_START = re.compile(r" (?=\S)")
+_MARKS = "!\"#$%&()*+,-./:;<=>?@[]^_`{|}~"
 #: The four lengths that each control byte stands for.
 _LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1
 
@@ -43,10 +46,62 @@ def default_tokenizer() -> str:
 
 
 def split_words(text: str) -> list[str]:
-    """Cuts ``text`` before each blank that a word follows. A byte-level tokenizer never
-    joins characters across such a place, so each part can be encoded by itself."""
-    first, *rest = _WORD_START.split(text) if _UNEVEN.search(text) else text.split(" ")
-    return [first, *[" " + r for r in rest]]
+    """``text`` cut at each blank that a word follows, without those blanks. A byte-level
+    tokenizer never joins characters across such a place, so each part can be encoded by
+    itself, all but the first with a blank before it."""
+    return _WORD_START.split(text) if _UNEVEN.search(text) else text.split(" ")
+
+
+class WordIds(dict):
+    """The token ids, as bytes, of words that follow ``blank``; encoded when first asked
+    for. Line feeds and punctuation after a word are tokens of their own."""
+
+    def __init__(self, tokenizer: Tokenizer, blank: str = "", bare: WordIds | None = None):
+        self.tokenizer, self.blank, self.bare = tokenizer, blank, self if bare is None else bare
+
+    def __missing__(self, word: str) -> bytes:
+        stem = word.rstrip(_MARKS)
+        if stem != word and stem[-1:].isalpha():
+            ids = self[stem] + self.bare[word[len(stem) :]]
+        elif "\n" in word and _even_lines(lines := word.split("\n")):
+            feed = self.bare["\n"]
+            ids = self[lines[0]] + b"".join([feed + self.bare[x] for x in lines[1:]])
+        else:
+            ids = array("I", self.tokenizer.encode(self.blank + word, add_special_tokens=False).ids).tobytes()
+        self[word] = ids
+        return ids
+
+
+def _even_lines(lines: list[str]) -> bool:
+    """Whether each line feed stands between two characters that are not white space."""
+    return len(lines) > 1 and all(x and not x[0].isspace() and not x[-1].isspace() for x in lines)
+
+
+_known: dict[int, tuple[WordIds, WordIds]] = {}
+
+
+def _word_ids(tokenizer: str) -> tuple[WordIds, WordIds]:
+    """For a tokenizer's definition, the ids of first and of later words; this process
+    keeps them for its next tasks."""
+    key = hash(tokenizer)
+    if key not in _known or sum(map(len, _known[key])) > _KEPT_WORDS:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the cluster hands out the cores
+        model = Tokenizer.from_str(tokenizer)
+        model.encode_special_tokens = True
+        first = WordIds(model)
+        _known.clear()
+        _known[key] = first, WordIds(model, " ", first)
+    return _known[key]
+
+
+def encode_texts(texts: list[str | None], tokenizer: str) -> list[bytes]:
+    """The token ids of each text as little-endian unsigned 32-bit integers."""
+    first, later = _word_ids(tokenizer)
+    out = []
+    for text in texts:
+        words = split_words(text or "")
+        out.append(first[words[0]] + b"".join(map(later.__getitem__, words[1:])))
+    return out
 
 
 def encode(docs: DataFrame, tokenizer: str, end: int, text: str = "text", id_col: str = "doc_id") -> DataFrame:
@@ -56,22 +111,8 @@ def encode(docs: DataFrame, tokenizer: str, end: int, text: str = "text", id_col
     last = np.array([end], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        model = Tokenizer.from_str(shared.value)
-        model.encode_special_tokens = True
-        known: dict[str, bytes] = {}
         for batch in small_batches(batches):
-            if len(known) > _KEPT_WORDS:
-                known = {}
-            texts = [split_words(t or "") for t in batch.column("text").to_pylist()]
-            new = list(set().union(*texts) - known.keys())
-            for k in range(0, len(new), 10_000):
-                part = new[k : k + 10_000]
-                for word, found in zip(part, model.encode_batch_fast(part, add_special_tokens=False)):
-                    known[word] = np.array(found.ids, "<u4").tobytes()
-            ids = [b"".join([known[w] for w in words]) + last for words in texts]
+            ids = [x + last for x in encode_texts(batch.column("text").to_pylist(), shared.value)]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(ids, pa.binary())], names=["doc_id", "ids"])
 
     return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text).alias("text")).mapInArrow(
@@ -84,14 +125,10 @@ def rank_tokens(encoded: DataFrame) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         used = np.zeros(0, np.int64)
-        for batch in batches:
-            for ids in batch.column("ids"):
-                more = np.bincount(np.frombuffer(ids.as_buffer(), "<u4"))
-                if len(more) > len(used):
-                    more[: len(used)] += used
-                    used = more
-                else:
-                    used[: len(more)] += more
+        for batch in small_batches(batches, "ids"):
+            more = np.bincount(_flat(batch.column("ids"), "<u4")[0], minlength=len(used))
+            more[: len(used)] += used
+            used = more
         token = np.flatnonzero(used)
         yield pa.RecordBatch.from_arrays([pa.array(token), pa.array(used[token])], names=["token", "n"])
 
@@ -100,53 +137,100 @@ def rank_tokens(encoded: DataFrame) -> DataFrame:
     return counts.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("n"), "token")) - 1)
 
 
-def pack(values: np.ndarray) -> tuple[bytes, bytes]:
-    """The control and data bytes of ``values``."""
+def _flat(column: pa.BinaryArray, kind: str) -> tuple[np.ndarray, np.ndarray]:
+    """All values of a column of byte strings in turn, and how many each string has."""
+    offsets = np.frombuffer(column.buffers()[1], np.int32)[column.offset : column.offset + len(column) + 1]
+    data = np.frombuffer(column.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]]
+    return np.frombuffer(data.tobytes(), kind), np.diff(offsets) // np.dtype(kind).itemsize
+
+
+def _strings(data: np.ndarray, sizes: np.ndarray) -> pa.BinaryArray:
+    offsets = np.append(0, np.cumsum(sizes)).astype(np.int32)
+    return pa.BinaryArray.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+
+
+def _quads(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The control bytes of each text, and each value's place among their 2-bit codes."""
+    quads = -(-counts // 4)
+    skipped = 4 * (np.cumsum(quads) - quads) - (np.cumsum(counts) - counts)
+    return quads, np.arange(counts.sum()) + np.repeat(skipped, counts)
+
+
+def pack(values: np.ndarray, counts: np.ndarray) -> tuple[pa.BinaryArray, pa.BinaryArray]:
+    """The control and data bytes of texts with ``counts`` of the ``values`` each."""
     length = 1 + (values > 0xFF) + (values > 0xFFFF) + (values > 0xFFFFFF)
-    codes = np.zeros(-(-len(values) // 4) * 4, np.uint8)
-    codes[: len(values)] = length - 1
-    control = codes.reshape(-1, 4) @ np.array([1, 4, 16, 64], np.uint8)
-    parts = values.astype("<u4").view(np.uint8).reshape(-1, 4)
-    return control.tobytes(), parts[np.arange(4) < length[:, None]].tobytes()
+    quads, place = _quads(counts)
+    codes = np.zeros(4 * quads.sum(), np.uint8)
+    codes[place] = length - 1
+    codes = codes.reshape(-1, 4)
+    control = codes[:, 0] | codes[:, 1] << 2 | codes[:, 2] << 4 | codes[:, 3] << 6
+    end = np.append(0, np.cumsum(length))
+    data = np.empty(end[-1], np.uint8)
+    for k in range(length.max(initial=0)):
+        own = np.flatnonzero(length > k)
+        data[end[own] + k] = values[own] >> 8 * k & 0xFF
+    return _strings(control, quads), _strings(data, np.diff(end[np.append(0, np.cumsum(counts))]))
 
 
-def unpack(control: bytes, data: bytes, n: int) -> np.ndarray:
-    """The ``n`` values that ``pack`` wrote."""
-    length = _LENGTHS[np.frombuffer(control, np.uint8)].ravel()[:n]
+def unpack(control: pa.BinaryArray, data: pa.BinaryArray, counts: np.ndarray) -> np.ndarray:
+    """The values that ``pack`` wrote, of all texts in turn."""
+    length = _LENGTHS[_flat(control, "u1")[0]].ravel()[_quads(counts)[1]]
     start = np.cumsum(length) - length
-    padded = np.frombuffer(data + b"\0\0\0", np.uint8)
-    out = np.zeros(n, np.uint32)
-    for k in range(4):
+    stored = _flat(data, "u1")[0]
+    values = stored[start].astype(np.int64)
+    for k in range(1, length.max(initial=0)):
         own = np.flatnonzero(length > k)
-        out[own] |= padded[start[own] + k].astype(np.uint32) << np.uint32(8 * k)
-    return out
+        values[own] |= stored[start[own] + k].astype(np.int64) << 8 * k
+    return values
 
 
 def write_token_files(encoded: DataFrame, path: str) -> None:
-    """Writes ``encoded`` (doc_id, ids) as a new folder of token files."""
+    """Writes ``encoded`` (doc_id, ids) as a new folder of token files, one for each range
+    of document ids."""
     spark = encoded.sparkSession
     rank_tokens(encoded).sort("rank").coalesce(1).write.parquet(f"{path}/ranks")
     shared = spark.sparkContext.broadcast(_read_ranks(spark, path))
+    files = max(2, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    points = encoded.select(F.percentile_approx("doc_id", [k / files for k in range(1, files)])).first()[0]
+    bounds = np.array(points or [], np.int64)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = shared.value
         rank = np.zeros(tokens.max(initial=0) + 1, np.int64)
         rank[tokens] = np.arange(len(tokens))
-        for batch in batches:
-            counts, controls, data = [], [], []
-            for ids in batch.column("ids"):
-                values = rank[np.frombuffer(ids.as_buffer(), "<u4")]
-                control, body = pack(values)
-                counts.append(len(values))
-                controls.append(control)
-                data.append(body)
+        for batch in small_batches(batches, "ids"):
+            ids, counts = _flat(batch.column("ids"), "<u4")
+            file = np.searchsorted(bounds, batch.column("doc_id").to_numpy())
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(counts, pa.int64()), pa.array(controls, pa.binary()), pa.array(data, pa.binary())],
-                names=["doc_id", "n_tokens", "control", "data"],
+                [pa.array(file), batch.column("doc_id"), pa.array(counts.astype(np.int64)), *pack(rank[ids], counts)],
+                names=["file", "doc_id", "n_tokens", "control", "data"],
             )
 
-    packed = encoded.mapInArrow(run, "doc_id long, n_tokens long, control binary, data binary")
-    packed.repartitionByRange("doc_id").sortWithinPartitions("doc_id").write.parquet(f"{path}/documents")
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Adds how many ids come before each document in its file."""
+        last, held = -1, 0
+        for batch in batches:
+            file, counts = batch.column("file").to_numpy(), batch.column("n_tokens").to_numpy()
+            before = np.cumsum(counts) - counts
+            for start in np.flatnonzero(np.diff(file, prepend=-1)):
+                if file[start] != last:
+                    last, held = file[start], 0
+                own = slice(start, np.searchsorted(file, last, side="right"))
+                before[own] += held - before[start]
+                held = before[own][-1] + counts[own][-1]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(before)], names=[*batch.schema.names, "before"])
+
+    row = "file long, doc_id long, n_tokens long, control binary, data binary"
+    (
+        encoded.mapInArrow(run, row)
+        .repartition("file")
+        .sortWithinPartitions("file", "doc_id")
+        .mapInArrow(number, f"{row}, before long")
+        .sortWithinPartitions("file", "doc_id")
+        .write.option("compression", "zstd")
+        .partitionBy("file")
+        .parquet(f"{path}/documents")
+    )
 
 
 def _read_ranks(spark: SparkSession, path: str) -> np.ndarray:
@@ -155,38 +239,36 @@ def _read_ranks(spark: SparkSession, path: str) -> np.ndarray:
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """doc_id, start (ids of all documents before it), n_tokens and ids of each document."""
-    docs = spark.read.parquet(f"{path}/documents")
-    files = docs.select("doc_id", "n_tokens", F.input_file_name().alias("file"))
-    sizes = files.groupBy("file").agg(F.sum("n_tokens").alias("n"), F.min("doc_id").alias("first"))
+    stored = "doc_id long, n_tokens long, control binary, data binary, before long, file long"
+    docs = spark.read.schema(stored).parquet(f"{path}/documents")
     # One row for each file.
-    before = Window.orderBy("first").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("file", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset"))
-    within = Window.partitionBy("file").orderBy("doc_id").rowsBetween(Window.unboundedPreceding, -1)
-    starts = (
-        files.withColumn("inside", F.coalesce(F.sum("n_tokens").over(within), F.lit(0)))
-        .join(offsets, "file")
-        .select("doc_id", (F.col("offset") + F.col("inside")).alias("start"))
+    upto = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = docs.groupBy("file").agg(F.sum("n_tokens").alias("n")).select(
+        "file", F.coalesce(F.sum("n").over(upto), F.lit(0)).alias("offset")
     )
     shared = spark.sparkContext.broadcast(_read_ranks(spark, path))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = shared.value.astype("<u4")
-        for batch in batches:
-            n = batch.column("n_tokens")
-            ids = [
-                tokens[unpack(c.as_py(), d.as_py(), k)].tobytes()
-                for c, d, k in zip(batch.column("control"), batch.column("data"), n.to_pylist())
-            ]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), n, pa.array(ids, pa.binary())], names=["doc_id", "n_tokens", "ids"])
+        for batch in small_batches(batches, "data"):
+            counts = batch.column("n_tokens").to_numpy()
+            ids = tokens[unpack(batch.column("control"), batch.column("data"), counts)]
+            columns = [batch.column(c) for c in ("doc_id", "file", "before", "n_tokens")]
+            yield pa.RecordBatch.from_arrays(
+                [*columns, _strings(ids, 4 * counts)], names=["doc_id", "file", "before", "n_tokens", "ids"]
+            )
 
-    decoded = docs.mapInArrow(run, "doc_id long, n_tokens long, ids binary")
-    return decoded.join(starts, "doc_id").select("doc_id", "start", "n_tokens", "ids")
+    decoded = docs.mapInArrow(run, "doc_id long, file long, before long, n_tokens long, ids binary")
+    return decoded.join(F.broadcast(offsets), "file").select(
+        "doc_id", (F.col("offset") + F.col("before")).alias("start"), "n_tokens", "ids"
+    )
 
 
 def document_tokens(spark: SparkSession, folder: str, end: int = 2) -> DataFrame:
     """Writes every document's token ids to files and describes what is read back."""
     path = scratch_dir(spark, "token-files")
     docs = read_table(spark, folder, "documents")
-    write_token_files(cut_lineage(encode(docs, default_tokenizer(), end), "token-ids"), path)
+    encode(docs, default_tokenizer(), end).write.option("compression", "zstd").parquet(f"{path}/unranked")
+    write_token_files(spark.read.parquet(f"{path}/unranked"), path)
     back = read_token_files(spark, path)
     return back.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
