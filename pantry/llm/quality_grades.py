@@ -85,7 +85,7 @@ def fit(owner: np.ndarray, feature: np.ndarray, grades: np.ndarray, n_grades: in
     """Maximum likelihood with shrinkage, by Adam over all rows."""
     known = np.bincount(feature, minlength=1 << FEATURE_BITS) >= LEAST_TEXTS
     owner, feature = owner[known[feature]], feature[known[feature]]
-    rows, n = np.arange(len(grades)), len(grades)
+    rows, n = np.arange(len(grades)), max(1, len(grades))
     # Thresholds are a first one and the logarithms of the gaps above it.
     params = np.zeros((1 << FEATURE_BITS) + n_grades - 1)
     cut = 1 << FEATURE_BITS
@@ -94,8 +94,8 @@ def fit(owner: np.ndarray, feature: np.ndarray, grades: np.ndarray, n_grades: in
     for step in range(1, _STEPS + 1):
         gaps = np.exp(params[cut + 1 :])
         thresholds = params[cut] + np.append(0, np.cumsum(gaps))
-        score = np.bincount(owner, params[feature], n)
-        reach = np.ones((n, n_grades + 1))
+        score = np.bincount(owner, params[feature], len(grades))
+        reach = np.ones((len(grades), n_grades + 1))
         reach[:, 1:-1] = _logistic(score[:, None] - thresholds)
         reach[:, -1] = 0
         low, high = reach[rows, grades], reach[rows, grades + 1]
