@@ -24,11 +24,6 @@ signature by a seeded hash (``rank_in_groups`` never puts a whole signature in
 one task), rank ranges map to (profile, position) through a small broadcast
 table, users are ranked inside their profile the same way, and hands of 35 meet
 their user through an equi-join on (profile, hand).
-
-If the signatures ever exceed the collect bound, a round-based method takes
-over: each round offers every free code to one open profile by seeded hash (or
-to the lowest open profile after a round in which no profile closed), deals full
-hands, and returns the rest; P profiles need at most 2P rounds.
 """
 
 from __future__ import annotations
@@ -38,12 +33,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pantry.functions.bitmask import has_bit
 from pantry.functions.keys import seeded_key
 from pantry.functions.text import menu_day_key
 from pantry.operators.cleaning import conform_outputs
 from pantry.operators.eligibility import (
-    MAX_ENTRIES,
     Profile,
     collect_profiles,
     lookup,
@@ -115,7 +108,6 @@ def allocate_menus(
     skip_users: DataFrame | None = None,
     first_menu_id: int = 1,
     rows_per_range: int = DEFAULT_ROWS_PER_RANGE,
-    max_signatures: int = MAX_ENTRIES,
 ) -> Allocation:
     """Allocates exclusive weekly menus to every servable user it can.
 
@@ -162,15 +154,9 @@ def allocate_menus(
     pool = cut_lineage(profile_masks(candidates, profiles))
 
     word_names = [f"w{i}" for i in range(len(mask_columns(len(profiles))))]
-    signatures = (
-        pool.groupBy(*word_names).agg(F.count(F.lit(1)).alias("n")).limit(max_signatures + 1).collect()
-    )
-    if len(signatures) <= max_signatures:
-        result = _deal_by_signatures(
-            pool, signatures, waiting, profiles, seed, first_menu_id, rows_per_range
-        )
-    else:
-        result = _deal_in_rounds(pool, waiting, profiles, seed, first_menu_id, rows_per_range)
+    # Bounded by the diets and allergies, not by the catalogue.
+    signatures = pool.groupBy(*word_names).agg(F.count(F.lit(1)).alias("n")).collect()
+    result = _deal_by_signatures(pool, signatures, waiting, profiles, seed, first_menu_id, rows_per_range)
     menus, menu_days, dealt, left_waiting, rounds, served = result
     failures = failures.unionByName(
         left_waiting.select("user_id", F.lit(POOL_EXHAUSTED).alias("reason"))
@@ -323,93 +309,6 @@ def _hands_to_menus(dealt, ranked_users, served, first_menu_id):
     return menus, menu_days, hands.select("code", "j"), total
 
 
-def _deal_in_rounds(pool, waiting, profiles, seed, first_menu_id, rows_per_range):
-    spark = pool.sparkSession
-    n = len(profiles)
-    words = mask_columns(n)
-    word_names = [f"w{i}" for i in range(len(words))]
-    waiting_n = {p.index: p.users for p in profiles}
-    closed: set[int] = set()
-    next_menu_id = first_menu_id
-    days_parts: list[DataFrame] = []
-    menus_parts: list[DataFrame] = []
-    dealt_parts: list[DataFrame] = []
-    previous_open: int | None = None
-    rounds = 0
-    while True:
-        open_ = [j for j in range(n) if waiting_n[j] > 0 and j not in closed]
-        if not open_:
-            break
-        counts = pool.agg(*[F.count_if(has_bit(words, j)).alias(f"c{j}") for j in open_]).first()
-        for j in open_:
-            if (counts[f"c{j}"] or 0) < MENU_SIZE:
-                closed.add(j)
-        open_ = [j for j in open_ if j not in closed]
-        if not open_:
-            break
-        rounds += 1
-        if rounds > 2 * n + 2:
-            raise RuntimeError("allocation did not converge")
-        by_priority = previous_open is not None and len(open_) >= previous_open
-        previous_open = len(open_)
-        options = [
-            F.when(
-                has_bit(words, j),
-                F.struct(
-                    (F.lit(j).cast("long") if by_priority else seeded_key(seed, F.col("code"), F.lit(j))).alias("k"),
-                    F.lit(j).alias("j"),
-                ),
-            )
-            for j in open_
-        ]
-        choice = options[0] if len(options) == 1 else F.least(*options)
-        offers = cut_lineage(
-            pool.select("code", *word_names, choice.alias("_c"))
-            .filter(F.col("_c").isNotNull())
-            .select(
-                "code",
-                *word_names,
-                F.col("_c.j").alias("j"),
-                seeded_key(seed, F.col("code")).alias("dkey"),
-            )
-        )
-        supply = {
-            int(r["j"]): int(r["n"])
-            for r in offers.groupBy("j").agg(F.count(F.lit(1)).alias("n")).collect()
-        }
-        served = {j: min(waiting_n[j], supply.get(j, 0) // MENU_SIZE) for j in open_}
-        if sum(served.values()) == 0:
-            pool = offers.select("code", *word_names)
-            continue
-        deal = {j: MENU_SIZE * s for j, s in served.items()}
-        ranked = cut_lineage(rank_in_groups(offers, "j", "dkey", ["code"], supply, deal, rows_per_range))
-        ranked_users = cut_lineage(
-            rank_in_groups(waiting, "j", "ukey", ["user_id"], dict(waiting_n), served, rows_per_range)
-        )
-        dealt = ranked.filter(F.col("_rank").isNotNull()).select(
-            "code", "j", F.col("_rank").alias("_pos")
-        )
-        menus, menu_days, dealt_codes, total = _hands_to_menus(
-            dealt, ranked_users, served, next_menu_id
-        )
-        days_parts.append(cut_lineage(menu_days))
-        menus_parts.append(menus)
-        dealt_parts.append(dealt_codes)
-        pool = ranked.filter(F.col("_rank").isNull()).select("code", *word_names)
-        waiting = ranked_users.filter(F.col("_rank").isNull()).select("user_id", "j", "ukey")
-        for j, s in served.items():
-            waiting_n[j] -= s
-        next_menu_id += total
-    return (
-        _union(menus_parts, spark, MENUS_SCHEMA),
-        _union(days_parts, spark, MENU_DAYS_SCHEMA),
-        _union(dealt_parts, spark, "code bigint, j int"),
-        waiting.select("user_id", "j"),
-        rounds,
-        next_menu_id - first_menu_id,
-    )
-
-
 def used_product_rows(clean: DataFrame, dealt: DataFrame, profiles: list[Profile]) -> DataFrame:
     """One clean row per dealt code, eligible for the profile it was dealt to.
 

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pantry.operators.cleaning import (
-    ascii_rule,
     country_rule,
     grade_rule,
     present_rule,

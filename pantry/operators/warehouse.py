@@ -157,6 +157,35 @@ def menu_day_nutrients(menu_days: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
+def menu_energy_by_user(users: DataFrame, regimes: DataFrame, menus: DataFrame, day_nutrients: DataFrame) -> DataFrame:
+    """Energy of each served user's menu days against the calorie cap of their diet.
+
+    The cap limits single products per 100 g; this shows how far whole days exceed it.
+    ``day_nutrients`` are the rows of ``menu_day_nutrients``. Days of unknown energy are
+    counted apart; a user of several menus has the days of all.
+    """
+    energy = F.col("energy_kcal_100g")
+    days = menus.select("user_id", F.col("id").alias("menu_id")).distinct().join(
+        day_nutrients.select("menu_id", F.when(~F.isnan(energy), energy).alias("energy")), "menu_id"
+    )
+    caps = users.select(F.col("id").alias("user_id"), "diet_id").join(
+        regimes.select(F.col("regime_id").alias("diet_id"), "calories_max"), "diet_id", "left"
+    )
+    over = F.when(F.round("energy", 2) > F.col("calories_max"), 1).otherwise(0)
+    return (
+        days.join(caps, "user_id")
+        .groupBy("user_id", "calories_max")
+        .agg(
+            F.count(F.lit(1)).alias("days"),
+            F.count_if(F.col("energy").isNull()).alias("unknown_days"),
+            F.sum("energy").alias("total_energy"),
+            F.avg("energy").alias("energy_per_day"),
+            F.max("energy").alias("max_day_energy"),
+            F.when(F.col("calories_max").isNotNull(), F.sum(over)).alias("days_over_cap"),
+        )
+    )
+
+
 def audit_stored_menus(
     profiles: DataFrame, menus: DataFrame, menu_days: DataFrame, products: DataFrame
 ) -> DataFrame:

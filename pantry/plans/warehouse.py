@@ -78,6 +78,12 @@ def menu_day_nutrients(spark: SparkSession, folder: str) -> DataFrame:
     return W.menu_day_nutrients(t.stored_menu_days, t.stored_products)
 
 
+def menu_energy_by_user(spark: SparkSession, folder: str) -> DataFrame:
+    """Energy of each served user's stored menu days against their diet's calorie cap."""
+    t = Tables(spark, folder)
+    return W.menu_energy_by_user(t.users, t.regimes, t.stored_menus, menu_day_nutrients(spark, folder))
+
+
 def menus_by_diet(spark: SparkSession, folder: str) -> DataFrame:
     """Users, users with a menu and users with a complete menu, per diet."""
     t = Tables(spark, folder)

@@ -13,9 +13,9 @@ where it left off without losing or repeating rows.
   deduplication. Each micro-batch writes its own counts partition, replacing
   it when a batch is replayed after a failure, so counts are never doubled.
 * ``merge_catalogue_updates`` upserts clean rows into a current-product table
-  keyed by code, keeping the most recently modified version. The table is
-  bucketed by a hash of the code; a batch writes a new version of only the
-  buckets it touches, and the newest-wins rule makes a replayed batch harmless.
+  keyed by code, keeping the most recently modified version. A batch appends only
+  its own newest row per code; readers take the newest row over all batches, so a
+  replayed batch is harmless. ``compact_products`` folds the batches into one.
 
 Nothing is ever deleted: replaced bucket versions and replayed attempts stay
 on storage for the owner of the table to clean up.
@@ -37,10 +37,9 @@ from pantry.operators.cleaning import (
     row_reject_reason,
 )
 from pantry.schemas import ASCII_COLUMNS, CATALOGUE_COLUMNS, CATALOGUE_TYPES, DEFAULT_COUNTRY_TAG
-from pantry.session import cut_lineage, path_exists
-from pantry.sources.versioned import new_version_name
+from pantry.session import path_exists
+from pantry.sources.versioned import list_dirs, new_version_name
 
-DEFAULT_BUCKETS = 64
 
 
 def catalogue_stream(
@@ -200,10 +199,6 @@ def reject_counts(spark: SparkSession, target: str) -> DataFrame:
     return stacked.filter(F.col("rows") > 0)
 
 
-def _bucket(buckets: int) -> Column:
-    return F.pmod(F.xxhash64(F.col("code")), F.lit(buckets)).cast("int")
-
-
 def newest_per_code(rows: DataFrame) -> DataFrame:
     """One row per code: the largest last_modified_t, ties broken by the
     largest row, so the result does not depend on row order. ``max`` over a
@@ -216,45 +211,42 @@ def newest_per_code(rows: DataFrame) -> DataFrame:
     )
 
 
-def _latest_buckets(spark: SparkSession, target: str) -> DataFrame:
-    """Rows of the newest version of each bucket of the current-product table.
+_FULL = "full-"
 
-    The table lives under ``batch_id=<n>/attempt=<a>/bucket=<k>``. A bucket's
-    newest version is the one from its largest batch; a batch replayed after a
-    failure may have several complete attempts, which are equal, and the first
-    is used. Versions are listed from partition values only.
-    """
-    data = spark.read.parquet(target)
-    versions = data.select("bucket", "batch_id", "attempt").distinct()
-    order = Window.partitionBy("bucket").orderBy(F.col("batch_id").desc(), F.col("attempt"))
-    newest = versions.withColumn("_n", F.row_number().over(order)).filter(F.col("_n") == 1).drop("_n")
-    return data.join(F.broadcast(newest), on=["bucket", "batch_id", "attempt"], how="left_semi")
 
+def _committed_writes(spark: SparkSession, target: str) -> list[tuple[int, str]]:
+    """(batch, path) of the completed writes that make up the table at ``target``.
 
-def merge_into_current(
-    batch: DataFrame, target: str, batch_id: int, buckets: int = DEFAULT_BUCKETS
-) -> None:
-    """Upserts ``batch`` (clean rows with last_modified_t) into the bucketed
-    current-product table at ``target``.
-
-    Only the buckets the batch touches get a new version, written beside the
-    old ones (nothing is deleted); newest-wins makes a replayed batch harmless.
+    A write is complete once it has its _SUCCESS marker; one that was cut short is
+    ignored. Writes before the last full one are covered by it.
     """
-    spark = batch.sparkSession
-    best = cut_lineage(newest_per_code(batch).withColumn("bucket", _bucket(buckets)))
-    touched = [r["bucket"] for r in best.select("bucket").distinct().limit(buckets + 1).collect()]
-    if not touched:
-        return
-    if path_exists(spark, target):
-        current = _latest_buckets(spark, target).filter(F.col("bucket").isin(touched))
-        merged = newest_per_code(
-            best.drop("bucket").unionByName(current.select(*CATALOGUE_COLUMNS, "last_modified_t"))
-        )
-    else:
-        merged = best.drop("bucket")
-    merged.withColumn("bucket", _bucket(buckets)).write.mode("errorifexists").partitionBy(
-        "bucket"
-    ).parquet(f"{target.rstrip('/')}/batch_id={batch_id}/attempt={new_version_name()}")
+    base = target.rstrip("/")
+    writes = []
+    for batch in list_dirs(spark, base):
+        if batch.startswith("batch_id="):
+            for attempt in list_dirs(spark, f"{base}/{batch}"):
+                path = f"{base}/{batch}/{attempt}"
+                if path_exists(spark, f"{path}/_SUCCESS"):
+                    writes.append((int(batch.removeprefix("batch_id=")), path))
+    full = max((w for w in writes if f"attempt={_FULL}" in w[1]), default=None)
+    return [w for w in writes if full is None or w == full or w[0] > full[0]]
+
+
+def merge_into_current(batch: DataFrame, target: str, batch_id: int) -> None:
+    """Adds the newest row per code of ``batch`` (clean rows with last_modified_t) to the
+    current-product table at ``target``. Nothing stored is read or written again."""
+    newest_per_code(batch).write.parquet(
+        f"{target.rstrip('/')}/batch_id={batch_id}/attempt={new_version_name()}"
+    )
+
+
+def compact_products(spark: SparkSession, target: str) -> None:
+    """Writes the current products as one full version, so that readers need no earlier
+    batch. Run it between runs of the stream."""
+    last = max(_committed_writes(spark, target))[0]
+    current_products(spark, target).write.parquet(
+        f"{target.rstrip('/')}/batch_id={last}/attempt={_FULL}{new_version_name()}"
+    )
 
 
 def merge_catalogue_updates(
@@ -263,7 +255,6 @@ def merge_catalogue_updates(
     target: str,
     checkpoint: str,
     tag: str = DEFAULT_COUNTRY_TAG,
-    buckets: int = DEFAULT_BUCKETS,
     files_per_trigger: int | None = None,
     available_now: bool = True,
 ):
@@ -279,7 +270,7 @@ def merge_catalogue_updates(
     )
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_into_current(batch, target, batch_id, buckets)
+        merge_into_current(batch, target, batch_id)
 
     writer = (
         counting.writeStream.foreachBatch(merge)
@@ -292,4 +283,5 @@ def merge_catalogue_updates(
 
 def current_products(spark: SparkSession, target: str) -> DataFrame:
     """The current-product table: one row per code with its last_modified_t."""
-    return _latest_buckets(spark, target).select(*CATALOGUE_COLUMNS, "last_modified_t")
+    paths = [path for _, path in _committed_writes(spark, target)]
+    return newest_per_code(spark.read.parquet(*paths)).select(*CATALOGUE_COLUMNS, "last_modified_t")

@@ -14,6 +14,8 @@ from pantry.operators import integrity as I
 from pantry.operators.allocation import allocate_menus
 from pantry.operators.cleaning import clean_products
 from pantry.operators.compare import same_rows
+from pantry.operators.integrity import IntegrityError
+from pantry.operators.warehouse import menu_energy_by_user
 from pantry.plans import catalogue, dimensions, menus
 from pantry.plans.pipeline import run_menu_job
 from pantry.schemas import MENU_DAYS_SCHEMA, RAW_COLUMNS
@@ -222,3 +224,49 @@ def test_clean_export_job_reads_text_with_hyphenated_names(spark, odd_dir, tmp_p
     write_delimited(broken.coalesce(1), str(tmp_path / "broken"), "\t")
     with pytest.raises(ValueError):
         catalogue.clean_export_job(spark, str(tmp_path / "broken"), str(tmp_path / "clean2"))
+
+
+def test_short_lines_are_kept_and_plain_files_are_split(spark, tmp_path):
+    path = tmp_path / "export.tsv"
+    path.write_text("a\tb\tc\n" + "1\t2\t3\n" * 50_000 + "4\n")
+    assert read_delimited(spark, str(path)).filter("a = '4' AND b IS NULL AND c IS NULL").count() == 1
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "50k")
+    try:
+        rows = read_delimited(spark, str(path), multi_line=False)
+        assert rows.rdd.getNumPartitions() > 2
+        assert rows.count() == 50_001
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_a_taken_menu_id_stops_the_load(spark, tmp_path):
+    store = ParquetWarehouse(spark, str(tmp_path / "warehouse"))
+    none = {name: store.table(name) for name in ("menu_days", "products")}
+    failures = spark.createDataFrame([], "user_id long, reason string")
+    users = spark.createDataFrame([(7,), (8,)], "id long")
+    for run_id, user in (("one", 7), ("two", 8)):
+        menus = spark.createDataFrame([(1, user)], store.table("menus").schema)
+        store.stage(run_id, {"menus": menus, **none}, failures)
+    store.commit("one", {"users": users})
+    with pytest.raises(IntegrityError):
+        store.commit("two", {"users": users})
+    assert [tuple(r) for r in store.table("menus").collect()] == [(1, 7)]
+
+
+def test_menu_energy_by_user(spark):
+    users = spark.createDataFrame([(1, 5), (2, None), (3, 5), (4, 5)], "id long, diet_id long")
+    regimes = spark.createDataFrame([(5, 1000.0)], "regime_id long, calories_max float")
+    menus = spark.createDataFrame([(10, 1), (10, 1), (11, 1), (12, 2), (13, 3), (14, 99)], "id long, user_id long")
+    nan = float("nan")
+    days = spark.createDataFrame(
+        [(10, 900.0), (10, 1000.004), (11, 1300.0), (11, None), (12, 50.0), (13, nan), (14, 1.0)],
+        "menu_id long, energy_kcal_100g double",
+    )
+    got = {r["user_id"]: tuple(r)[1:] for r in menu_energy_by_user(users, regimes, menus, days).collect()}
+    total = 900.0 + 1000.004 + 1300.0
+    assert got == {
+        1: (1000.0, 4, 1, pytest.approx(total), pytest.approx(total / 3), 1300.0, 1),
+        2: (None, 1, 0, 50.0, 50.0, 50.0, None),
+        3: (1000.0, 1, 1, None, None, None, 0),
+    }

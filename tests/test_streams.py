@@ -55,9 +55,9 @@ def test_merge_keeps_newest_version_whatever_the_order(spark, odd_dir, tmp_path)
     newer = F.col("last_modified_t") >= F.lit("1700000000")
     # Newer rows arrive first, older ones later.
     _export_files(spark, odd_dir, src, parts=2, where=newer)
-    S.merge_catalogue_updates(spark, src, out, ckpt, buckets=4, files_per_trigger=1)
+    S.merge_catalogue_updates(spark, src, out, ckpt, files_per_trigger=1)
     _export_files(spark, odd_dir, src, parts=2, where=~newer | newer.isNull())
-    S.merge_catalogue_updates(spark, src, out, ckpt, buckets=4, files_per_trigger=1)
+    S.merge_catalogue_updates(spark, src, out, ckpt, files_per_trigger=1)
     got = rows_of_spark(S.current_products(spark, out))
 
     candidates = rows_of_duck(duck(odd_dir), CS.STAMPED_CLEAN_ROWS_SQL)
@@ -70,6 +70,30 @@ def test_merge_keeps_newest_version_whatever_the_order(spark, odd_dir, tmp_path)
         assert row in candidates, f"code {row[0]} holds a row that never arrived"
 
 
+def _product(spark, rows):
+    """Clean rows of the given (code, last_modified_t), other columns NULL."""
+    table = spark.createDataFrame(rows, "code long, last_modified_t long")
+    others = [f"CAST(NULL AS {t.simpleString()}) AS {c}" for c, t in dict(S.CATALOGUE_TYPES).items() if c != "code"]
+    return table.selectExpr("code", *others, "last_modified_t")
+
+
+def test_a_write_cut_short_loses_no_stored_product(spark, tmp_path):
+    target = str(tmp_path / "current")
+    S.merge_into_current(_product(spark, [(c, 10) for c in range(20)]), target, 0)
+    # A second batch stopped after one of its files: there is no _SUCCESS marker.
+    half = f"{target}/batch_id=1/attempt=0"
+    _product(spark, [(3, 99)]).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(half)
+    assert S.current_products(spark, target).count() == 20
+    S.merge_into_current(_product(spark, [(3, 12), (4, 9), (50, 1)]), target, 1)
+    want = {**{c: 10 for c in range(20)}, 3: 12, 50: 1}
+    for _ in range(2):
+        got = S.current_products(spark, target).select("code", "last_modified_t").collect()
+        assert sorted(map(tuple, got)) == sorted(want.items())
+        S.compact_products(spark, target)
+    S.merge_into_current(_product(spark, [(4, 11)]), target, 2)
+    assert S.current_products(spark, target).filter("code = 4").first()["last_modified_t"] == 11
+
+
 @pytest.fixture(autouse=True)
 def _no_active_streams(spark):
     yield
