@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes of text handled at once; a longer text is a batch of its own.
-TEXT_BYTES = 4_000_000
+TEXT_BYTES = 2_000_000
 
 
 def small_batches(

@@ -34,6 +34,8 @@ ROWS_PER_LANGUAGE = 2000
 ROUNDS = 3
 _SMOOTHING = 0.1
 _LETTERS = re.compile(r"[^\W\d_]+")
+#: Bytes of text scored at once; the lattice of their words takes a hundred times as much.
+_SCORED_BYTES = 1_000_000
 #: Words whose scores a worker keeps.
 _KEPT_WORDS = 400_000
 
@@ -136,7 +138,7 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text", id_col:
         names = np.array([*known.languages, UNKNOWN], object)
         seen: dict[str, int] = {}
         scores = np.zeros((0, len(known.languages)))
-        for batch in small_batches(batches):
+        for batch in small_batches(batches, most=_SCORED_BYTES):
             if len(seen) > _KEPT_WORDS:
                 seen, scores = {}, scores[:0]
             best = np.full(batch.num_rows, len(known.languages))

@@ -22,6 +22,9 @@ from pantry.llm.batches import small_batches
 from pantry.llm.piece_lattice import Lattice, Pieces, number_units, units
 from pantry.sources.tables import read_table
 
+#: Bytes of text sampled at once; the lattice of their words takes a hundred times as much.
+SAMPLED_BYTES = 1_000_000
+
 
 def piece_log_p(pieces: Pieces, sharpness: float) -> np.ndarray:
     """Log probabilities by Zipf's law over the vocabulary, whose ids follow the order in
@@ -118,7 +121,7 @@ def encode(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = shared.value
         log_p = piece_log_p(vocabulary, sharpness)
-        for batch in small_batches(batches):
+        for batch in small_batches(batches, most=SAMPLED_BYTES):
             texts = batch.column("text").to_pylist()
             keys = batch.column("seed_key").to_numpy(zero_copy_only=False)
             ids, counts = sample_pieces([t or "" for t in texts], keys, vocabulary, log_p, seed)
