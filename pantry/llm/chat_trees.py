@@ -64,16 +64,13 @@ def best_branches(messages: DataFrame, per_tree: int = 1) -> DataFrame:
             F.col("message_id").alias("up"), F.col("up").alias("next"),
             F.col("total").alias("more"), F.col("turns").alias("further"),
         )
-        jumps.append(
-            cut_lineage(
-                here.join(above, "up", "left").select(
-                    "tree_id", "message_id", F.col("next").alias("up"),
-                    (F.col("total") + F.coalesce("more", F.lit(0.0))).alias("total"),
-                    (F.col("turns") + F.coalesce("further", F.lit(0))).alias("turns"),
-                ),
-                "replies",
-            )
+        # Messages whose way has reached the root are done and join no more.
+        moved = here.filter(F.col("up").isNotNull()).join(above, "up", "left").select(
+            "tree_id", "message_id", F.col("next").alias("up"),
+            (F.col("total") + F.coalesce("more", F.lit(0.0))).alias("total"),
+            (F.col("turns") + F.coalesce("further", F.lit(0))).alias("turns"),
         )
+        jumps.append(cut_lineage(here.filter(F.col("up").isNull()).unionByName(moved), "replies"))
     leaves = jumps[-1].filter(F.col("up").isNull()).join(
         nodes.select(F.col("up").alias("message_id")), "message_id", "left_anti"
     )
@@ -85,8 +82,7 @@ def best_branches(messages: DataFrame, per_tree: int = 1) -> DataFrame:
     )
     for k, jump in enumerate(jumps[:-1]):
         higher = (
-            path.join(jump.select("message_id", "up"), "message_id")
-            .filter(F.col("up").isNotNull())
+            path.join(jump.select("message_id", "up").filter(F.col("up").isNotNull()), "message_id")
             .select("tree_id", "leaf_id", F.col("up").alias("message_id"), (F.col("height") + 2**k).alias("height"))
         )
         path = cut_lineage(path.unionByName(higher), "branches")
