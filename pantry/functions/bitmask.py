@@ -38,6 +38,12 @@ def pack_bits(conditions: list[Column]) -> list[Column]:
     return words
 
 
+def pack_word(indices: list[int], word: int) -> int:
+    """Word number ``word``, as a signed long, of the set of ``indices``."""
+    value = sum(1 << (i % WORD_BITS) for i in indices if i // WORD_BITS == word)
+    return value - (1 << WORD_BITS) if value >> (WORD_BITS - 1) else value
+
+
 def has_bit(words: list[Column], j: int) -> Column:
     """True when bit j is set."""
     w = words[j // WORD_BITS]

@@ -44,7 +44,7 @@ from pantry.operators.eligibility import (
     profile_masks,
 )
 from pantry.operators.profiles import OK, user_profiles
-from pantry.operators.ranking import DEFAULT_ROWS_PER_RANGE, _per_group, rank_in_groups
+from pantry.operators.ranking import DEFAULT_ROWS_PER_RANGE, rank_in_groups
 from pantry.schemas import (
     CATALOGUE_COLUMNS,
     MENU_DAY_COLUMNS,
@@ -275,21 +275,27 @@ def _hands_to_menus(dealt, ranked_users, served, first_menu_id):
     for j in sorted(j for j, s in served.items() if s > 0):
         first_of[j] = total
         total += served[j]
-    menu_id = F.lit(first_menu_id).cast("long") + _per_group(first_of, "j", 0) + F.col("hand")
+    first_ids = F.broadcast(
+        ranked_users.sparkSession.createDataFrame(
+            [(j, first_menu_id + n) for j, n in first_of.items()], "j int, first_id long"
+        )
+    )
     hands = dealt.select(
         "j",
         F.floor(F.col("_pos") / MENU_SIZE).cast("long").alias("hand"),
         (F.col("_pos") % MENU_SIZE).cast("int").alias("pos"),
         "code",
     )
-    served_users = ranked_users.filter(F.col("_rank").isNotNull()).select(
-        "j", F.col("_rank").alias("hand"), "user_id"
+    served_users = (
+        ranked_users.filter(F.col("_rank").isNotNull())
+        .join(first_ids, on="j")
+        .select("j", F.col("_rank").alias("hand"), "user_id", (F.col("first_id") + F.col("_rank")).alias("menu_id"))
     )
     slots = len(SLOTS)
     menu_days = (
         hands.join(served_users, on=["j", "hand"], how="inner")
         .groupBy(
-            "j", "hand", "user_id", (F.floor(F.col("pos") / slots) + 1).cast("int").alias("day_of_week")
+            "menu_id", (F.floor(F.col("pos") / slots) + 1).cast("int").alias("day_of_week")
         )
         .agg(
             *[
@@ -297,7 +303,6 @@ def _hands_to_menus(dealt, ranked_users, served, first_menu_id):
                 for k in range(slots)
             ]
         )
-        .withColumn("menu_id", menu_id)
         .select(
             menu_day_key(F.col("menu_id"), F.col("day_of_week")).alias("id"),
             "menu_id",
@@ -305,7 +310,7 @@ def _hands_to_menus(dealt, ranked_users, served, first_menu_id):
             *SLOT_COLUMNS,
         )
     )
-    menus = served_users.select(menu_id.alias("id"), "user_id")
+    menus = served_users.select(F.col("menu_id").alias("id"), "user_id")
     return menus, menu_days, hands.select("code", "j"), total
 
 

@@ -13,6 +13,7 @@ from pantry.operators.cleaning import (
     ranges_rule,
 )
 from pantry.schemas import CATALOGUE_COLUMNS, DEFAULT_COUNTRY_TAG
+from pantry.session import cut_lineage
 
 FUNNEL_STAGES = ["raw", "required", "country", "grade", "ranges", "distinct", "ascii", "codes"]
 
@@ -77,11 +78,11 @@ def conflicting_code_versions(clean: DataFrame) -> DataFrame:
 def brand_share(clean: DataFrame) -> DataFrame:
     """Each brands value's distinct codes and its share of all distinct codes.
 
-    The denominator is a scalar subquery, planned as its own small job, so no
-    row ever needs to meet the total through a join.
+    The pairs are staged once for both counts. The denominator is a scalar subquery,
+    so no row needs to meet the total through a join.
     """
-    pairs = clean.select("brands", "code").distinct()
-    total = clean.select(F.count_distinct("code").alias("n")).scalar()
+    pairs = cut_lineage(clean.select("brands", "code").distinct(), "brand-codes")
+    total = pairs.select(F.count_distinct("code").alias("n")).scalar()
     return (
         pairs.groupBy("brands")
         .agg(F.count(F.lit(1)).alias("codes"))

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pantry.functions.parsing import parse_code, parse_float, parse_whole
+from pantry.functions.parsing import parse_code, parse_float, parse_unix_seconds, parse_whole
 from pantry.functions.text import is_plain_ascii
 from pantry.schemas import (
     ASCII_COLUMNS,
@@ -173,6 +173,31 @@ def clean_products(
     return out.repartition(partitions) if partitions else out
 
 
+def clean_versions(raw: DataFrame, tag: str = DEFAULT_COUNTRY_TAG) -> DataFrame:
+    """The clean catalogue with exact copies left in, for results that merge the rows
+    of a code or value anyway: no shuffle, and only the columns in use are read."""
+    return round_nutrients(project_cast(raw).filter(clean_rule(tag)))
+
+
+def dated_versions(raw: DataFrame, tag: str = DEFAULT_COUNTRY_TAG) -> DataFrame:
+    """Clean rows, copies included, whose last_modified_t is an integer, with that column."""
+    changed = parse_unix_seconds(raw_column(raw, "last_modified_t")).alias("last_modified_t")
+    parsed = raw.select(*parsed_columns(raw), changed)
+    return round_nutrients(parsed.filter(clean_rule(tag) & F.col("last_modified_t").isNotNull()))
+
+
+def newest_per_code(rows: DataFrame) -> DataFrame:
+    """One row per code: the largest last_modified_t, ties broken by the
+    largest row, so the result does not depend on row order. ``max`` over a
+    struct combines map-side, so a hot code never gathers in one task."""
+    others = [c for c in CATALOGUE_COLUMNS if c != "code"]
+    return (
+        rows.groupBy("code")
+        .agg(F.max(F.struct("last_modified_t", *others)).alias("_r"))
+        .select("code", *[F.col(f"_r.{c}").alias(c) for c in others], F.col("_r.last_modified_t").alias("last_modified_t"))
+    )
+
+
 def cache_catalogue(clean: DataFrame) -> DataFrame:
     """Keeps the clean catalogue in executor memory, spilling to disk, for jobs
     that read it several times within one application. Cached blocks are lost

@@ -12,18 +12,17 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import reduce
+from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pantry.functions.bitmask import any_bit, has_bit, pack_bits, set_bits, word_count
+from pantry.functions.bitmask import any_bit, has_bit, pack_bits, pack_word, set_bits, word_count
 from pantry.operators.profiles import OK, allergen_term_column
 
 # Most entries collected to the driver. Profiles are at most
 # (diets) x (allergies + 1); far beyond that the input is not a dimension table.
 MAX_ENTRIES = 100_000
-# Entries evaluated in one projection; more are processed in separate passes.
-CHUNK = 256
 
 
 @dataclass(frozen=True)
@@ -65,25 +64,15 @@ def profile_condition(cap: float | None, term: str | None) -> Column:
 def code_masks(rows: DataFrame, conditions: list[Column], key: str = "code") -> DataFrame:
     """One row per ``key`` with words w0.. of the conditions any of its rows meets.
 
-    Keys meeting no condition are left out. With more than ``CHUNK`` conditions
-    the masks are built chunk by chunk and joined on the key.
+    Keys meeting no condition are left out.
     """
-    n = len(conditions)
-    if n == 0:
+    if not conditions:
         raise ValueError("no conditions")
-    chunks = [conditions[i : i + CHUNK] for i in range(0, n, CHUNK)]
-    if len(chunks) == 1:
-        return _masks_of(rows, conditions, key, 0)
-    # CHUNK is a multiple of 64, so chunk c holds words starting at c * CHUNK / 64.
-    per_word = CHUNK // 64
-    parts = [_masks_of(rows, chunk, key, c * per_word) for c, chunk in enumerate(chunks)]
-    out = reduce(lambda a, b: a.join(b, on=key, how="full"), parts)
-    return out.fillna(0)
-
-
-def _masks_of(rows: DataFrame, conditions: list[Column], key: str, first_word: int) -> DataFrame:
-    words = pack_bits(conditions)
-    names = [f"w{first_word + i}" for i in range(len(words))]
+    return _merge_masks(rows, pack_bits(conditions), key)
+
+
+def _merge_masks(rows: DataFrame, words: list[Column], key: str) -> DataFrame:
+    names = [f"w{i}" for i in range(len(words))]
     return (
         rows.select(F.col(key), *[w.alias(n) for w, n in zip(words, names)])
         .filter(any_bit([F.col(n) for n in names]))
@@ -227,73 +216,33 @@ def collect_profiles(user_profiles: DataFrame) -> list[Profile]:
     ]
 
 
-def profile_conditions(profiles: list[Profile]) -> list[Column]:
-    return [profile_condition(p.calories_max, p.allergen_term) for p in profiles]
-
-
-def classify_rows(clean: DataFrame, profiles: list[Profile]) -> tuple[DataFrame, list[float], list[str]]:
-    """(code, _cc, _t0..) per clean row: the row's calorie class and term bits.
-
-    ``_cc`` counts the profile caps below the row's energy, so the row is
-    within cap i (ascending) exactly when i >= _cc; bit t of the ``_t`` words
-    is set when the row's allergens are known and do not mention term t. Each
-    row costs one comparison per distinct cap and one substring test per
-    distinct term, however many profiles combine them.
-    """
-    caps = sorted({p.calories_max for p in profiles})
-    terms = sorted({p.allergen_term for p in profiles if p.allergen_term is not None})
-    e = F.col("energy_kcal_100g")
-    below = [F.when(e > F.lit(c).cast("float"), 1).otherwise(0) for c in caps]
-    cc = F.when(e.isNull() | F.isnan(e), F.lit(len(caps))).otherwise(reduce(lambda a, b: a + b, below))
-    a = F.col("allergens")
-    term_words = pack_bits([a.isNotNull() & ~F.contains(a, F.lit(t)) for t in terms]) if terms else []
-    classified = clean.select(
-        "code", cc.cast("int").alias("_cc"), *[w.alias(f"_t{i}") for i, w in enumerate(term_words)]
-    )
-    return classified, caps, terms
-
-
 def profile_masks(clean: DataFrame, profiles: list[Profile]) -> DataFrame:
     """(code, w0..) with one bit per profile the code is eligible for.
 
-    Rows are first reduced to their (calorie class, term bits) class; the
-    classes present are bounded by the dimension tables, so they are collected
-    and turned into profile masks on the driver, and a broadcast join gives
-    every row its mask. Masks are merged per code with ``bit_or``.
+    A row starts with the profiles whose cap its energy is within and loses those
+    whose term its allergens mention; unknown allergens lose every profile with a
+    term. Each row costs one comparison per distinct cap and one substring test per
+    distinct term, however many profiles combine them. Masks are merged per code
+    with ``bit_or``.
     """
-    from pantry.session import cut_lineage
-
-    spark = clean.sparkSession
-    classified, caps, terms = classify_rows(clean, profiles)
-    classified = cut_lineage(classified)
-    class_cols = [c for c in classified.columns if c != "code"]
-    classes = bounded_collect(classified.select(*class_cols).distinct(), "row classes")
-    n = len(profiles)
-    nwords = word_count(n)
-    table = []
-    for r in classes:
-        tbits = [r[f"_t{i}"] for i in range(len(class_cols) - 1)]
-        words = [0] * nwords
-        for p in profiles:
-            ok = caps.index(p.calories_max) >= r["_cc"]
-            if ok and p.allergen_term is not None:
-                t = terms.index(p.allergen_term)
-                ok = bool((tbits[t // 64] >> (t % 64)) & 1)
-            if ok:
-                words[p.index // 64] |= 1 << (p.index % 64)
-        words = [w - (1 << 64) if w >= (1 << 63) else w for w in words]
-        table.append((*[r[c] for c in class_cols], *words))
-    names = [f"w{i}" for i in range(nwords)]
-    schema = ", ".join(
-        ["_cc int"] + [f"{c} bigint" for c in class_cols[1:]] + [f"{w} bigint" for w in names]
-    )
-    mask_table = F.broadcast(spark.createDataFrame(table, schema))
-    return (
-        classified.join(mask_table, on=class_cols, how="inner")
-        .filter(any_bit([F.col(w) for w in names]))
-        .groupBy("code")
-        .agg(*[F.bit_or(w).alias(w) for w in names])
+    caps = sorted({p.calories_max for p in profiles})
+    terms = sorted({p.allergen_term for p in profiles if p.allergen_term is not None})
+    energy = F.col("energy_kcal_100g")
+    below = [F.when(energy > F.lit(c).cast("float"), 1).otherwise(0) for c in caps]
+    judged = clean.select(
+        "code",
+        F.when(energy.isNull() | F.isnan(energy), len(caps)).otherwise(reduce(add, below)).alias("_below"),
+        *[F.coalesce(term_condition(t), F.lit(False)).alias(f"_safe{i}") for i, t in enumerate(terms)],
     )
+    words = []
+    for w in range(word_count(len(profiles))):
+        within = [pack_word([p.index for p in profiles if p.calories_max >= c], w) for c in caps]
+        word = lookup([*within, 0], F.col("_below"), "long")
+        for i, t in enumerate(terms):
+            others = ~pack_word([p.index for p in profiles if p.allergen_term == t], w)
+            word = word.bitwiseAND(F.when(F.col(f"_safe{i}"), F.lit(-1).cast("long")).otherwise(F.lit(others).cast("long")))
+        words.append(word)
+    return _merge_masks(judged, words, "code")
 
 
 def eligible_products(clean: DataFrame, user_profiles: DataFrame) -> DataFrame:

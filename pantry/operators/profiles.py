@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 OK = "ok"
 NO_DIET = "no_diet"
 UNKNOWN_ALLERGY = "unknown_allergy"
+# The allergy entry of users who declare that they have none.
+NO_ALLERGY = "None"
 
 
 def allergen_term_column(name: Column, overrides: dict[str, str | None] | None = None) -> Column:

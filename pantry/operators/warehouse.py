@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pantry.operators.cleaning import conform_outputs, one_row_per_code
+from pantry.operators.cleaning import conform_outputs, newest_per_code, one_row_per_code
 from pantry.operators.menus import menu_slots
-from pantry.operators.profiles import OK
+from pantry.operators.profiles import NO_ALLERGY, OK, allergen_term_column
 from pantry.schemas import NUTRIENTS, PRODUCT_COLUMNS, SLOT_COLUMNS, SLOTS
+from pantry.session import cut_lineage
 
 
 def slot_codes(menu_days: DataFrame) -> DataFrame:
@@ -274,15 +275,16 @@ def product_drift(clean: DataFrame, products: DataFrame) -> DataFrame:
             ]
         ).distinct()
 
-    clean_rows = normal(conform_outputs(clean))
+    ids = products.select("id").distinct()
+    # Only the stored ids' rows are of interest; they are staged for both uses.
+    clean_rows = cut_lineage(normal(conform_outputs(clean).join(ids, on="id", how="left_semi")), "stored-ids-clean")
     stored_rows = normal(products.select(*value_cols))
     cond = None
     for c in value_cols:
         e = stored_rows[c].eqNullSafe(clean_rows[c])
         cond = e if cond is None else cond & e
     same_ids = stored_rows.join(clean_rows, cond, "left_semi").select("id").distinct()
-    clean_ids = clean.select(F.col("code").alias("id")).distinct()
-    ids = products.select("id").distinct()
+    clean_ids = clean_rows.select("id").distinct()
     return (
         ids.join(same_ids.withColumn("_same", F.lit(True)), on="id", how="left")
         .join(clean_ids.withColumn("_clean", F.lit(True)), on="id", how="left")
@@ -294,3 +296,61 @@ def product_drift(clean: DataFrame, products: DataFrame) -> DataFrame:
             .alias("status"),
         )
     )
+
+
+def refresh_products(dated: DataFrame, products: DataFrame) -> DataFrame:
+    """One up-to-date row per stored product id, and whether it is ``current``.
+
+    ``dated``: clean catalogue rows with last_modified_t. An id takes all values of its
+    newest row, NULLs included. An id that the catalogue has dropped keeps one of its
+    stored rows (the smallest), unchanged.
+    """
+    values = [name for name, _, _ in PRODUCT_COLUMNS if name != "id"]
+    stored = products.groupBy("id").agg(F.min(F.struct(*values)).alias("stored"))
+    wanted = dated.join(stored.select(F.col("id").alias("code")), on="code", how="left_semi")
+    newest = conform_outputs(newest_per_code(wanted)).select("id", F.struct(*values).alias("newest"))
+    return (
+        stored.join(newest, on="id", how="left")
+        .withColumn("row", F.coalesce("newest", "stored"))
+        .select("id", *[F.col(f"row.{c}").alias(c) for c in values], F.col("newest").isNotNull().alias("current"))
+    )
+
+
+def _words(text: Column) -> Column:
+    found = F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), F.lit(0))
+    return F.array_remove(found, "and")
+
+
+def missed_allergens(
+    users: DataFrame, allergies: DataFrame, menus: DataFrame, menu_days: DataFrame, products: DataFrame
+) -> DataFrame:
+    """Menu products with an allergen tag that names their user's allergy, although the
+    allergy's search term does not occur in the product's allergens.
+
+    A tag names an allergy when they share a word ('en:milk' and 'Milk and Dairy'); the
+    part of a tag up to its first colon, its language, does not count.
+    """
+    known = allergies.filter(F.col("name") != NO_ALLERGY).select(
+        F.col("id").alias("allergy_id"), _words(F.col("name")).alias("named"), allergen_term_column(F.col("name")).alias("term")
+    )
+    allergic = users.select(F.col("id").alias("user_id"), "allergy_id").join(known, "allergy_id")
+    eaten = (
+        menu_slots(menu_days)
+        .select("menu_id", "product_id")
+        .distinct()
+        .join(menus.select(F.col("id").alias("menu_id"), "user_id").distinct(), "menu_id")
+        .join(allergic, "user_id")
+    )
+    tag = F.trim(F.lower("part"))
+    tagged = (
+        products.select(F.col("id").alias("product_id"), "allergens")
+        .distinct()
+        .select("product_id", "allergens", F.explode(F.split("allergens", ",")).alias("part"))
+        .select("product_id", "allergens", tag.alias("allergen_tag"), _words(F.regexp_replace(tag, "^[^:]*:", "")).alias("said"))
+    )
+    return (
+        eaten.join(tagged, "product_id")
+        .filter(F.arrays_overlap("named", "said") & ~F.contains("allergens", "term"))
+        .select("user_id", "menu_id", "product_id", "allergen_tag")
+        .distinct()
+    )

@@ -27,6 +27,11 @@ def clean_catalogue(spark: SparkSession, folder: str) -> DataFrame:
     return C.clean_products(raw_catalogue(spark, folder))
 
 
+def clean_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """The clean catalogue with its exact copies, for results that merge them anyway."""
+    return C.clean_versions(raw_catalogue(spark, folder))
+
+
 def project_cast(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 used columns parsed to their types, one row per raw row."""
     return C.project_cast(raw_catalogue(spark, folder))
@@ -74,12 +79,12 @@ def clean_products(spark: SparkSession, folder: str) -> DataFrame:
 
 def one_row_per_code(spark: SparkSession, folder: str) -> DataFrame:
     """One clean row per code."""
-    return C.one_row_per_code(clean_catalogue(spark, folder))
+    return C.one_row_per_code(clean_versions(spark, folder))
 
 
 def conform_outputs(spark: SparkSession, folder: str) -> DataFrame:
     """One clean row per code in the warehouse products layout."""
-    return C.conform_outputs(C.one_row_per_code(clean_catalogue(spark, folder)))
+    return C.conform_outputs(C.one_row_per_code(clean_versions(spark, folder)))
 
 
 def cleaning_funnel(spark: SparkSession, folder: str) -> DataFrame:
@@ -89,22 +94,22 @@ def cleaning_funnel(spark: SparkSession, folder: str) -> DataFrame:
 
 def conflicting_code_versions(spark: SparkSession, folder: str) -> DataFrame:
     """Codes with several differing clean rows."""
-    return reports.conflicting_code_versions(clean_catalogue(spark, folder))
+    return reports.conflicting_code_versions(clean_versions(spark, folder))
 
 
 def brand_share(spark: SparkSession, folder: str) -> DataFrame:
     """Each brands value's share of the clean catalogue's codes."""
-    return reports.brand_share(clean_catalogue(spark, folder))
+    return reports.brand_share(clean_versions(spark, folder))
 
 
 def grade_nova_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct clean codes per grade and processing group."""
-    return reports.grade_nova_matrix(clean_catalogue(spark, folder))
+    return reports.grade_nova_matrix(clean_versions(spark, folder))
 
 
 def product_allergen_tags(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct allergen tags of the clean catalogue with their code counts."""
-    return reports.product_allergen_tags(clean_catalogue(spark, folder))
+    return reports.product_allergen_tags(clean_versions(spark, folder))
 
 
 def sample_rows(spark: SparkSession, folder: str, fraction: float = 0.1, seed: int = 42) -> DataFrame:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pantry.operators import menus as M
 from pantry.operators import warehouse as W
@@ -11,7 +10,7 @@ from pantry.operators.allocation import DEFAULT_SEED, Allocation, allocate_menus
 from pantry.operators.cleaning import one_row_per_code
 from pantry.operators.profiles import user_profiles
 from pantry.operators.sampling import pick_some
-from pantry.plans.catalogue import clean_catalogue
+from pantry.plans.catalogue import clean_catalogue, clean_versions
 from pantry.session import cut_lineage
 from pantry.sources.tables import Tables
 
@@ -53,25 +52,18 @@ def stored_used_codes(spark: SparkSession, folder: str) -> DataFrame:
 
 def exclude_used(spark: SparkSession, folder: str) -> DataFrame:
     """Clean codes that no stored menu or stored product uses."""
-    return W.exclude_used(clean_catalogue(spark, folder), stored_used_codes(spark, folder))
+    return W.exclude_used(clean_versions(spark, folder), stored_used_codes(spark, folder))
 
 
 def used_products(spark: SparkSession, folder: str) -> DataFrame:
     """Warehouse product rows for the codes stored menu days use."""
-    return W.used_products(clean_catalogue(spark, folder), Tables(spark, folder).stored_menu_days)
+    return W.used_products(clean_versions(spark, folder), Tables(spark, folder).stored_menu_days)
 
 
 def pick_one(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED, k: int = 1) -> DataFrame:
-    """``k`` unused clean codes chosen by seeded hash, with one clean row each.
-
-    The top-k runs over distinct codes first; only the chosen codes reach the
-    per-code aggregate that picks their row.
-    """
-    clean = clean_catalogue(spark, folder)
-    chosen = pick_some(
-        W.exclude_used(clean, stored_used_codes(spark, folder)), "code", k, seed
-    )
-    return one_row_per_code(clean.join(F.broadcast(chosen), on="code", how="left_semi"))
+    """``k`` unused clean codes chosen by seeded hash, with one clean row each."""
+    unused = clean_versions(spark, folder).join(stored_used_codes(spark, folder), on="code", how="left_anti")
+    return pick_some(one_row_per_code(unused), "code", k, seed)
 
 
 def weekly_menu(
@@ -84,7 +76,7 @@ def weekly_menu(
     """One user's week outside the codes the stored warehouse already uses."""
     t = Tables(spark, folder)
     days, _ = M.weekly_menu(
-        clean_catalogue(spark, folder),
+        clean_versions(spark, folder),
         t.users,
         t.regimes,
         t.allergies,

@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pantry.operators import integrity as I
 from pantry.operators import warehouse as W
+from pantry.operators.cleaning import dated_versions
 from pantry.operators.profiles import user_profiles
-from pantry.plans.catalogue import clean_catalogue
+from pantry.plans.catalogue import clean_versions, raw_catalogue
+from pantry.session import scratch_dir
 from pantry.sources.tables import Tables
+from pantry.sources.versioned import read_latest, write_version
 
 # Tables checked by the integrity rules, under the names the rules use.
 CHECKED_TABLES = [
@@ -92,9 +95,24 @@ def menus_by_diet(spark: SparkSession, folder: str) -> DataFrame:
 
 def product_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Stored products whose clean catalogue data changed or disappeared."""
-    return W.product_drift(clean_catalogue(spark, folder), Tables(spark, folder).stored_products)
+    return W.product_drift(clean_versions(spark, folder), Tables(spark, folder).stored_products)
 
 
 def dedupe_stored_rows(spark: SparkSession, folder: str) -> DataFrame:
     """One copy of each exactly repeated stored menu-day row."""
     return W.dedupe_stored_rows(Tables(spark, folder).stored_menu_days)
+
+
+def refresh_stored_products(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """The stored products with the catalogue's newest values, written as a new version
+    of the table at ``target``; a failed run leaves the earlier version in place."""
+    target = target or scratch_dir(spark, "refreshed_products")
+    dated = dated_versions(raw_catalogue(spark, folder))
+    write_version(W.refresh_products(dated, Tables(spark, folder).stored_products), target)
+    return read_latest(spark, target)
+
+
+def missed_allergens(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored menu products whose allergen tags name an allergy that its term misses."""
+    t = Tables(spark, folder)
+    return W.missed_allergens(t.users, t.allergies, t.stored_menus, t.stored_menu_days, t.stored_products)

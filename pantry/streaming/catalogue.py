@@ -27,12 +27,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pantry.functions.parsing import parse_unix_seconds
 from pantry.functions.text import is_plain_ascii
 from pantry.operators.cleaning import (
     clean_rule,
-    parse_expressions,
-    raw_column,
+    dated_versions,
+    newest_per_code,
+    project_cast,
     round_nutrients,
     row_reject_reason,
 )
@@ -54,10 +54,6 @@ def catalogue_stream(
     return reader.parquet(source)
 
 
-def _parsed(raw: DataFrame, extra: list[Column] | None = None) -> DataFrame:
-    return raw.select(*parse_expressions(lambda name: raw_column(raw, name)), *(extra or []))
-
-
 def _dedupe_key() -> list[Column]:
     # Float values are normalised (-0.0 becomes 0.0) so that state keys compare
     # values the way batch grouping does.
@@ -93,7 +89,7 @@ def stream_clean_catalogue(
     With ``available_now`` the query processes what is in ``source`` and stops;
     otherwise it keeps running and the caller manages the returned query.
     """
-    parsed = _parsed(catalogue_stream(spark, source, files_per_trigger))
+    parsed = project_cast(catalogue_stream(spark, source, files_per_trigger))
     keys = [f"_k_{c}" for c in CATALOGUE_COLUMNS]
     clean = (
         parsed.filter(clean_rule(tag))
@@ -135,7 +131,7 @@ def stream_rejects_by_reason(
     or 'non_ascii'. Per batch, the counts of both are written to
     ``target/batch_id=<n>``; ``reject_counts`` turns them into reasons.
     """
-    parsed = _parsed(catalogue_stream(spark, source, files_per_trigger))
+    parsed = project_cast(catalogue_stream(spark, source, files_per_trigger))
     judged = parsed.withColumn("_reason", row_reject_reason(tag))
     rules = judged.select(F.coalesce(F.col("_reason"), F.lit(_PASSING)).alias("outcome"))
     keys = [f"_k_{c}" for c in CATALOGUE_COLUMNS]
@@ -199,18 +195,6 @@ def reject_counts(spark: SparkSession, target: str) -> DataFrame:
     return stacked.filter(F.col("rows") > 0)
 
 
-def newest_per_code(rows: DataFrame) -> DataFrame:
-    """One row per code: the largest last_modified_t, ties broken by the
-    largest row, so the result does not depend on row order. ``max`` over a
-    struct combines map-side, so a hot code never gathers in one task."""
-    others = [c for c in CATALOGUE_COLUMNS if c != "code"]
-    return (
-        rows.groupBy("code")
-        .agg(F.max(F.struct("last_modified_t", *others)).alias("_r"))
-        .select("code", *[F.col(f"_r.{c}").alias(c) for c in others], F.col("_r.last_modified_t").alias("last_modified_t"))
-    )
-
-
 _FULL = "full-"
 
 
@@ -264,10 +248,7 @@ def merge_catalogue_updates(
     an integer; an older row never replaces a newer one.
     """
     raw = catalogue_stream(spark, source, files_per_trigger)
-    parsed = _parsed(raw, [parse_unix_seconds(raw_column(raw, "last_modified_t")).alias("last_modified_t")])
-    counting = round_nutrients(
-        parsed.filter(clean_rule(tag) & F.col("last_modified_t").isNotNull())
-    )
+    counting = dated_versions(raw, tag)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         merge_into_current(batch, target, batch_id)
