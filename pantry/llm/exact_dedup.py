@@ -146,7 +146,7 @@ def find_copies(
 
 
 def drop_copies(docs: DataFrame, text: str = "text", id_col: str = "doc_id") -> DataFrame:
-    """``docs`` with all its columns, one row for each distinct text."""
+    """``docs`` with all its columns, one row for each distinct text. Ids are unique."""
     surplus = find_copies(docs, text, id_col).filter(~F.col("kept")).select(id_col)
     return docs.join(cut_lineage(surplus, "surplus-copies"), id_col, "left_anti").select(docs.columns)
 

@@ -146,7 +146,7 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text", id_col:
             at = []
             for t in batch.column("text").to_pylist():
                 words = _LETTERS.findall((t or "").lower())
-                if not any(map(str.isalpha, words)):
+                if not any(c.isalpha() for w in words for c in w):
                     words = []
                 at.append([seen.setdefault(w, len(seen)) for w in words])
             new = list(seen)[len(scores) :]

@@ -66,7 +66,8 @@ def scan_versions(
 ) -> DataFrame:
     """Each row's id with its secrets: an array of (start, end, rule), by position.
 
-    ``versions`` has one row for each historical version of each file, and unique ids.
+    ``versions`` has one row for each historical version of each file. Ids may repeat or
+    be null; each row gets the secrets of its own text.
     """
     spark = versions.sparkSession
     blob = F.sha2(F.coalesce(F.col(text), F.lit("")), 256)
@@ -99,8 +100,11 @@ def scan_versions(
                     rows.append({"blob": name, "rule": rule.name, "version": rule.version, "spans": spans})
             yield pa.RecordBatch.from_pylist(rows, schema=_ARROW)
 
-    contents = versions.select(F.col(id_col).alias("id"), F.col(text).alias("text")).join(cut_lineage(todo, "unseen-blobs"), "id")
-    write_version(contents.select("blob", "text", "todo").mapInArrow(scan, _FINDINGS), ledger)
+    unseen = cut_lineage(todo, "unseen-blobs").alias("unseen")
+    contents = versions.select(F.col(id_col).alias("id"), F.col(text).alias("text"), blob.alias("blob")).alias("version")
+    # The content is compared too, since an id may stand for several texts or be null.
+    same = F.col("version.id").eqNullSafe(F.col("unseen.id")) & (F.col("version.blob") == F.col("unseen.blob"))
+    write_version(contents.join(unseen, same).select("unseen.blob", "text", "todo").mapInArrow(scan, _FINDINGS), ledger)
 
     found = (
         read_ledger(spark, ledger)
