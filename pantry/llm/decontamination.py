@@ -4,10 +4,13 @@ Texts are turned into templates: numbers, units and names (capitalised words ins
 sentence) become typed placeholders, other words stay, in lower case. Windows of eight template words are joined by hash
 with those of the benchmark. A document is looked at every fourth word, which finds
 every common passage of eleven words. Each hit aligns the document with an item; then
+some stretch of ``RUN`` words must
 
-* the longest run of equal template words must reach ``RUN`` words, and
-* the placeholders in it must be filled consistently: one value in the item always
-  stands for one value in the document, and the other way round.
+* have equal template words, and
+* fill the placeholders consistently: one value in the item always stands for one value
+  in the document, and the other way round.
+
+What surrounds the stretch does not matter, so one changed value does not hide a copy.
 
 Both a copied question and one with replaced values pass; texts that merely share a
 form do not. Windows with fewer than four plain words are too common to look for.
@@ -72,7 +75,7 @@ def find_contamination(
     docs: DataFrame, benchmark: DataFrame, run: int = RUN, text: str = "text", id_col: str = "doc_id"
 ) -> DataFrame:
     """One row for each document that holds an item: its id, items (their ids in order)
-    and verbatim (whether one of them has its own values).
+    and verbatim (whether a stretch of ``run`` words of one of them has its own values).
 
     ``benchmark``: item_id, text.
     """
@@ -106,25 +109,14 @@ def find_contamination(
         hits.join(texts, "id")
         .select("id", "item_id", "shift", split_words(F.col("text")).alias("said"))
         .join(F.broadcast(items) if small else items, "item_id")
-        .select("id", "item_id", _align("said", "words", "templates", "shift").alias("pairs"))
-        .select("id", "item_id", "pairs", _longest_run(F.col("pairs")).alias("best"))
-        .filter(F.col("best.length") >= run)
-        .select("id", "item_id", F.slice("pairs", F.col("best.end") - F.col("best.length") + 1, F.col("best.length")).alias("pairs"))
-    )
-    slots = F.filter("pairs", lambda p: p["slot"])
-    values = aligned.select(
-        "id", "item_id",
-        F.array_distinct(F.transform(slots, lambda p: F.struct(p["said"], p["asked"]))).alias("both"),
-    )
-    consistent = (F.size(F.array_distinct("both.said")) == F.size("both")) & (
-        F.size(F.array_distinct("both.asked")) == F.size("both")
+        .select("id", "item_id", _stretches(_align("said", "words", "templates", "shift"), run).alias("found"))
+        .filter(F.size("found") > 0)
     )
     return (
-        values.filter(consistent)
-        .groupBy("id")
+        aligned.groupBy("id")
         .agg(
             F.sort_array(F.collect_set("item_id")).alias("items"),
-            F.max(F.forall("both", lambda p: p["said"] == p["asked"])).alias("verbatim"),
+            F.max(F.exists("found", lambda s: F.forall(s, lambda p: p["said"] == p["asked"]))).alias("verbatim"),
         )
         .withColumnRenamed("id", id_col)
     )
@@ -148,21 +140,24 @@ def _align(said: str, asked: str, templates: str, shift: str) -> Column:
     )
 
 
-def _longest_run(pairs: Column) -> Column:
-    """length and end (its last position, from 1) of the first longest run of ``same``."""
-    start = F.struct(*(F.lit(0).alias(n) for n in ("at", "now", "length", "end")))
-
-    def step(acc: Column, pair: Column) -> Column:
-        now = F.when(pair["same"], acc["now"] + 1).otherwise(0)
-        longer = now > acc["length"]
-        return F.struct(
-            (acc["at"] + 1).alias("at"),
-            now.alias("now"),
-            F.when(longer, now).otherwise(acc["length"]).alias("length"),
-            F.when(longer, acc["at"] + 1).otherwise(acc["end"]).alias("end"),
-        )
-
-    return F.aggregate(pairs, start, step)
+def _stretches(pairs: Column, run: int) -> Column:
+    """The slots of each stretch of ``run`` pairs that are all ``same`` and have consistent slots."""
+    last = F.size(pairs) - run + 1
+    starts = F.when(last > 0, F.sequence(F.lit(1), last)).otherwise(F.array().cast("array<int>"))
+    alike = F.filter(
+        F.transform(starts, lambda i: F.slice(pairs, i, run)), lambda s: F.forall(s, lambda p: p["same"])
+    )
+    slots = F.transform(
+        alike,
+        lambda s: F.array_distinct(
+            F.transform(F.filter(s, lambda p: p["slot"]), lambda p: F.struct(p["said"], p["asked"]))
+        ),
+    )
+    return F.filter(
+        slots,
+        lambda s: (F.size(F.array_distinct(s["said"])) == F.size(s))
+        & (F.size(F.array_distinct(s["asked"])) == F.size(s)),
+    )
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text", id_col: str = "doc_id") -> DataFrame:
