@@ -1,12 +1,14 @@
 """Finds documents that hold benchmark questions, also with other numbers and names.
 
 Texts are turned into templates: numbers, units and names (capitalised words inside a
-sentence) become typed placeholders, other words stay, in lower case. Windows of eight template words are joined by hash
-with those of the benchmark. A document is looked at every fourth word, which finds
-every common passage of eleven words. Each hit aligns the document with an item; then
-some stretch of ``RUN`` words must
-
-* have equal template words, and
+sentence) become typed placeholders, other words stay, in lower case. Windows of eight
+template words, and of the eight words themselves in lower case, are joined by hash with
+those of the benchmark: the first find copies with other values, the second copies in
+other letter case, where names cannot be told from other words. A document is looked at
+every fourth word, which finds every common passage of eleven words. Each hit aligns the
+document with an item; then some stretch of ``RUN`` words must
+
+* have equal words or equal template words, and
 * fill the placeholders consistently: one value in the item always stands for one value
   in the document, and the other way round.
 
@@ -42,7 +44,7 @@ UNITS = (
 ).split()
 # Put before a capitalised word inside a sentence: such words are names.
 _MARK = "\ue000"
-_NAME_START = r"(?=\p{Lu}\p{Ll})(?<=[\p{L}\p{N},;:)]\x20)"
+_NAME_START = r"(?=\p{Lu}\p{Ll})(?<=[\p{L}\p{N},;:)](?:\x20|\r?\n))"
 _WORD = rf"{_MARK}?\p{{L}}+|\p{{N}}+(?:[.,]\p{{N}}+)*|[%$€£]"
 
 
@@ -52,6 +54,11 @@ def split_words(text: Column) -> Column:
     return F.regexp_extract_all(marked, F.lit(_WORD), F.lit(0))
 
 
+def plain_word(word: Column) -> Column:
+    """``word`` in lower case, whether it is a name or not."""
+    return F.lower(F.translate(word, _MARK, ""))
+
+
 def template(word: Column) -> Column:
     """The typed placeholder of ``word``, or the word itself in lower case."""
     return (
@@ -71,6 +78,10 @@ def _windows(words: str, step: int) -> Column:
     )
 
 
+def _forms(marked: str) -> list[Column]:
+    return [F.transform(marked, plain_word).alias("words"), F.transform(marked, template).alias("templates")]
+
+
 def find_contamination(
     docs: DataFrame, benchmark: DataFrame, run: int = RUN, text: str = "text", id_col: str = "doc_id"
 ) -> DataFrame:
@@ -80,23 +91,25 @@ def find_contamination(
     ``benchmark``: item_id, text.
     """
     items = cut_lineage(
-        benchmark.select("item_id", split_words(F.col("text")).alias("words"))
-        .filter(F.size("words") >= run)
-        .withColumn("templates", F.transform("words", template)),
+        benchmark.select("item_id", split_words(F.col("text")).alias("marked"))
+        .filter(F.size("marked") >= run)
+        .select("item_id", *_forms("marked")),
         "benchmark-items",
     )
     plain = F.size(F.filter(F.slice("templates", F.col("w.at"), WINDOW), lambda t: ~t.isin(NUMBER, NAME, UNIT)))
     keys = cut_lineage(
-        items.select("item_id", "templates", F.explode(_windows("templates", 1)).alias("w"))
+        items.select("item_id", "templates", F.explode(F.concat(_windows("templates", 1), _windows("words", 1))).alias("w"))
         .filter(plain >= PLAIN_WORDS)
-        .select(F.col("w.key").alias("key"), "item_id", F.col("w.at").alias("item_at")),
+        .select(F.col("w.key").alias("key"), "item_id", F.col("w.at").alias("item_at"))
+        .distinct(),
         "benchmark-windows",
     )
     small = keys.limit(BROADCAST_WINDOWS + 1).count() <= BROADCAST_WINDOWS
     texts = docs.select(F.col(id_col).alias("id"), F.col(text).alias("text"))
     seen = (
-        texts.select("id", F.transform(split_words(F.col("text")), template).alias("templates"))
-        .select("id", F.explode(_windows("templates", STEP)).alias("w"))
+        texts.select("id", split_words(F.col("text")).alias("marked"))
+        .select("id", *_forms("marked"))
+        .select("id", F.explode(F.concat(_windows("templates", STEP), _windows("words", STEP))).alias("w"))
         .select("id", F.col("w.at").alias("at"), F.col("w.key").alias("key"))
     )
     hits = cut_lineage(
@@ -132,9 +145,9 @@ def _align(said: str, asked: str, templates: str, shift: str) -> Column:
         mine,
         theirs,
         lambda a, b: F.struct(
-            a.alias("said"),
+            plain_word(a).alias("said"),
             b["word"].alias("asked"),
-            (template(a) == b["template"]).alias("same"),
+            ((template(a) == b["template"]) | (plain_word(a) == b["word"])).alias("same"),
             b["template"].isin(NUMBER, NAME, UNIT).alias("slot"),
         ),
     )
