@@ -15,10 +15,14 @@ document with an item; then some stretch of ``RUN`` words must
 What surrounds the stretch does not matter, so one changed value does not hide a copy.
 
 Both a copied question and one with replaced values pass; texts that merely share a
-form do not. Windows with fewer than four plain words are too common to look for.
+form do not. Template windows with fewer than four plain words are too common to look
+for; such passages are found by their own words.
 
-Null texts hold nothing. Items shorter than ``RUN`` words are not searched for. An
-empty benchmark leaves all documents clean.
+Items shorter than ``RUN`` words must be held whole, those under eleven words also with
+their own values. So an item of a single word marks every document with that word.
+
+Null texts and items without words hold nothing and are in nothing. An empty benchmark
+leaves all documents clean.
 """
 
 from __future__ import annotations
@@ -34,6 +38,8 @@ RUN = 13
 WINDOW = 8
 STEP = 4
 PLAIN_WORDS = 4
+#: The shortest passage that always has a whole window at one of every ``STEP`` words.
+SURE = WINDOW + STEP - 1
 #: Benchmark windows (about 30 bytes each) up to which they are sent to all tasks.
 BROADCAST_WINDOWS = 1_000_000
 
@@ -69,12 +75,12 @@ def template(word: Column) -> Column:
     )
 
 
-def _windows(words: str, step: int) -> Column:
+def _windows(words: str, step: int, width: int | Column = WINDOW) -> Column:
     """(at, key) of the windows that start at every ``step``-th word, at from 1."""
-    last = F.size(words) - WINDOW + 1
+    last = F.size(words) - width + 1
     starts = F.when(last > 0, F.sequence(F.lit(1), last, F.lit(step))).otherwise(F.array().cast("array<int>"))
     return F.transform(
-        starts, lambda i: F.struct(i.alias("at"), F.xxhash64(F.slice(words, i, WINDOW)).alias("key"))
+        starts, lambda i: F.struct(i.alias("at"), F.xxhash64(F.slice(words, i, width)).alias("key"))
     )
 
 
@@ -92,37 +98,46 @@ def find_contamination(
     """
     items = cut_lineage(
         benchmark.select("item_id", split_words(F.col("text")).alias("marked"))
-        .filter(F.size("marked") >= run)
+        .filter(F.size("marked") > 0)
         .select("item_id", *_forms("marked")),
         "benchmark-items",
     )
-    plain = F.size(F.filter(F.slice("templates", F.col("w.at"), WINDOW), lambda t: ~t.isin(NUMBER, NAME, UNIT)))
+    length = F.size("words")
+    lengths = [r["n"] for r in items.select(length.alias("n")).filter(F.col("n") < SURE).distinct().collect()]
+    telling = F.filter(
+        _windows("templates", 1),
+        lambda w: F.size(F.filter(F.slice("templates", w["at"], WINDOW), lambda t: ~t.isin(NUMBER, NAME, UNIT)))
+        >= PLAIN_WORDS,
+    )
+    searched = F.when(length < SURE, _windows("words", 1, length)).otherwise(F.concat(telling, _windows("words", 1)))
     keys = cut_lineage(
-        items.select("item_id", "templates", F.explode(F.concat(_windows("templates", 1), _windows("words", 1))).alias("w"))
-        .filter(plain >= PLAIN_WORDS)
-        .select(F.col("w.key").alias("key"), "item_id", F.col("w.at").alias("item_at"))
+        items.select("item_id", (length < SURE).alias("whole"), F.explode(searched).alias("w"))
+        .select(F.col("w.key").alias("key"), "item_id", "whole", F.col("w.at").alias("item_at"))
         .distinct(),
         "benchmark-windows",
     )
     small = keys.limit(BROADCAST_WINDOWS + 1).count() <= BROADCAST_WINDOWS
     texts = docs.select(F.col(id_col).alias("id"), F.col(text).alias("text"))
+    probes = [_windows("templates", STEP), _windows("words", STEP), *(_windows("words", 1, n) for n in lengths)]
     seen = (
         texts.select("id", split_words(F.col("text")).alias("marked"))
         .select("id", *_forms("marked"))
-        .select("id", F.explode(F.concat(_windows("templates", STEP), _windows("words", STEP))).alias("w"))
+        .select("id", F.explode(F.concat(*probes)).alias("w"))
         .select("id", F.col("w.at").alias("at"), F.col("w.key").alias("key"))
     )
+    # One place is enough for an item that is held whole.
+    shift = F.col("at") - F.col("item_at")
     hits = cut_lineage(
         seen.join(F.broadcast(keys) if small else keys, "key")
-        .select("id", "item_id", (F.col("at") - F.col("item_at")).alias("shift"))
-        .distinct(),
+        .groupBy("id", "item_id", F.when(~F.col("whole"), shift).alias("place"))
+        .agg(F.min(shift).alias("shift")),
         "benchmark-hits",
     )
     aligned = (
         hits.join(texts, "id")
         .select("id", "item_id", "shift", split_words(F.col("text")).alias("said"))
         .join(F.broadcast(items) if small else items, "item_id")
-        .select("id", "item_id", _stretches(_align("said", "words", "templates", "shift"), run).alias("found"))
+        .select("id", "item_id", _stretches(_align("said", "words", "templates", "shift"), F.least(F.lit(run), length)).alias("found"))
         .filter(F.size("found") > 0)
     )
     return (
@@ -153,7 +168,7 @@ def _align(said: str, asked: str, templates: str, shift: str) -> Column:
     )
 
 
-def _stretches(pairs: Column, run: int) -> Column:
+def _stretches(pairs: Column, run: Column) -> Column:
     """The slots of each stretch of ``run`` pairs that are all ``same`` and have consistent slots."""
     last = F.size(pairs) - run + 1
     starts = F.when(last > 0, F.sequence(F.lit(1), last)).otherwise(F.array().cast("array<int>"))
