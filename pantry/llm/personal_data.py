@@ -36,7 +36,8 @@ def luhn_valid(value: Column) -> Column:
 
 
 def mod97_valid(value: Column) -> Column:
-    """Whether an account number passes the mod-97 check (letters count 10 to 35)."""
+    """Whether an account number passes the mod-97 check (letters count 10 to 35, blanks nothing)."""
+    value = F.translate(value, " ", "")
     moved = F.concat(F.substr(value, F.lit(5)), F.substring(value, 1, 4))
     rest = F.aggregate(
         F.filter(F.split(moved, ""), lambda c: c != ""),
@@ -56,6 +57,26 @@ def _ip_valid(value: Column) -> Column:
     return value.rlike(r"^0*(25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(\.0*(25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])){3}$")
 
 
+#: Characters of an IBAN by country.
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}
+
+
+def _printed_iban(length: int, countries: str) -> str:
+    """Groups of four and a shorter last one, with or without a blank between them."""
+    groups, rest = divmod(length - 4, 4)
+    last = rf"\x20?[A-Z0-9]{{{rest}}}" if rest else ""
+    return rf"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?:\x20?[A-Z0-9]{{4}}){{{groups}}}{last}"
+
+
+# The country's length tells where a number in groups ends and the next word starts.
+_IBAN = "|".join([*(_printed_iban(n, c) for n, c in IBAN_LENGTHS.items()), "[A-Z]{2}[0-9]{2}[A-Z0-9]{11,30}"])
+
+
 @dataclass(frozen=True)
 class Kind:
     """``mark``: a string that every match holds, looked for first."""
@@ -93,7 +114,7 @@ KINDS = (
     ),
     Kind(
         "iban",
-        r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}[A-Z0-9]{11,30}(?![A-Za-z0-9])",
+        rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{_IBAN})(?![A-Za-z0-9])",
         mod97_valid, 0.8, "iban|account|bank|transfer",
     ),
 )
