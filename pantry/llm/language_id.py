@@ -33,6 +33,11 @@ UNKNOWN = "und"
 ROWS_PER_LANGUAGE = 2000
 ROUNDS = 3
 _SMOOTHING = 0.1
+#: A text is foreign when its letters' log-likelihood is so many times the usual one of its
+#: best language. Most texts in a language left out of a model had over 2 times, known ones up to 1.5.
+FOREIGN = 1.75
+#: Letters of the usual likelihood added to each text, since chance decides in short ones.
+USUAL_LETTERS = 10
 _LETTERS = re.compile(r"[^\W\d_]+")
 #: Bytes of text scored at once; the lattice of their words takes a hundred times as much.
 _SCORED_BYTES = 1_000_000
@@ -130,6 +135,12 @@ def _expected_pieces(counts: DataFrame, model: LanguageModel) -> np.ndarray:
 def identify(docs: DataFrame, model: LanguageModel, text: str = "text", id_col: str = "doc_id") -> DataFrame:
     """The id, lang_pred and score of each row. The score is the language's probability
     given the text's average word, 0 for ``und``."""
+    return _scored(docs, model, text, id_col).select(id_col, "lang_pred", "score")
+
+
+def _scored(docs: DataFrame, model: LanguageModel, text: str, id_col: str) -> DataFrame:
+    """``identify`` with letters, how many the text has, and fit, the log-likelihood of a
+    letter under the text's language."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
     id_type = docs.schema[id_col].dataType.simpleString()
 
@@ -143,11 +154,14 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text", id_col:
                 seen, scores = {}, scores[:0]
             best = np.full(batch.num_rows, len(known.languages))
             sure = np.zeros(batch.num_rows)
+            fit = np.zeros(batch.num_rows)
+            letters = np.zeros(batch.num_rows, np.int64)
             at = []
-            for t in batch.column("text").to_pylist():
+            for i, t in enumerate(batch.column("text").to_pylist()):
                 words = _LETTERS.findall((t or "").lower())
                 if not any(c.isalpha() for w in words for c in w):
                     words = []
+                letters[i] = sum(map(len, words))
                 at.append([seen.setdefault(w, len(seen)) for w in words])
             new = list(seen)[len(scores) :]
             if new and known.languages:
@@ -157,23 +171,37 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text", id_col:
                     mean = scores[own].mean(axis=0)
                     best[i] = mean.argmax()
                     sure[i] = 1 / np.exp(mean - mean.max()).sum()
+                    fit[i] = mean.max() * len(own) / letters[i]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(names[best], pa.string()), pa.array(sure)],
-                names=["id", "lang_pred", "score"],
+                [batch.column("id"), pa.array(names[best], pa.string()), pa.array(sure), pa.array(letters), pa.array(fit)],
+                names=["id", "lang_pred", "score", "letters", "fit"],
             )
 
     return (
         docs.select(F.col(id_col).alias("id"), F.col(text).alias("text"))
-        .mapInArrow(run, f"id {id_type}, lang_pred string, score double")
+        .mapInArrow(run, f"id {id_type}, lang_pred string, score double, letters long, fit double")
         .withColumnRenamed("id", id_col)
     )
 
 
 def drop_unknown(docs: DataFrame, text: str = "text", language: str = "lang", id_col: str = "doc_id") -> DataFrame:
     """``docs`` with all its columns, without texts that are in none of the languages that
-    it labels: those without letters."""
-    found = identify(docs, learn(docs, text, language), text, id_col)
-    unknown = cut_lineage(found.filter(F.col("lang_pred") == UNKNOWN).select(id_col), "no-language")
+    it labels: those without letters, and unlabelled ones that are far less likely under
+    every language than its labelled texts. Without labels all texts with letters stay."""
+    model = learn(docs, text, language)
+    if not model.languages:
+        return docs.filter(F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False)))
+    rows = docs.select(F.struct(F.col(id_col).alias("id"), F.col(language).alias("label")).alias("row"), F.col(text).alias("text"))
+    scored = cut_lineage(_scored(rows, model, "text", "row").select("row.*", "lang_pred", "letters", "fit"), "language-fit")
+    usual = scored.filter(F.col("label") == F.col("lang_pred")).groupBy("lang_pred").agg(F.percentile_approx("fit", 0.5).alias("usual"))
+    fit = (F.col("fit") * F.col("letters") + F.col("usual") * USUAL_LETTERS) / (F.col("letters") + USUAL_LETTERS)
+    foreign = F.col("label").isNull() & (fit < FOREIGN * F.col("usual"))
+    unknown = cut_lineage(
+        scored.join(F.broadcast(usual), "lang_pred", "left")
+        .filter((F.col("lang_pred") == UNKNOWN) | foreign)
+        .select(F.col("id").alias(id_col)),
+        "no-language",
+    )
     return docs.join(unknown, id_col, "left_anti").select(docs.columns)
 
 
