@@ -3,7 +3,7 @@
 The library is a set of functions from DataFrames to DataFrames:
 
 * ``pantry.operators``  cleaning, eligibility, menu allocation, warehouse checks;
-* ``pantry.functions``  column expressions (parsing, ASCII tests, seeded keys, bitmasks);
+* ``pantry.functions``  column expressions (parsing, ASCII tests, seeded keys);
 * ``pantry.sources``    delimited files, JDBC tables, Parquet tables, seed files;
 * ``pantry.streaming``  incremental cleaning, reject counts and upserts;
 * ``pantry.plans``      whole jobs and ready-made reports over a folder of tables.

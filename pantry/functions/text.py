@@ -20,12 +20,6 @@ def is_plain_ascii(c: Column | str) -> Column:
     return (F.length(x) > 0) & (F.octet_length(x) == F.length(x))
 
 
-def contains_text(haystack: Column | str, needle: Column | str) -> Column:
-    """Case-sensitive substring test; NULL on either side gives NULL."""
-    n = F.lit(needle) if isinstance(needle, str) else needle
-    return F.contains(_col(haystack), n)
-
-
 def menu_day_key(menu_id: Column | str, day_of_week: Column | str) -> Column:
     """Text key of a menu day: '<menu_id>_<day_of_week>' in plain decimals."""
     return F.concat(

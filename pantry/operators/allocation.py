@@ -2,33 +2,32 @@
 
 Every servable user gets 35 distinct eligible products laid out as 7 days x 5
 slots, and no product goes to two users. Eligibility depends only on the user's
-profile (calorie cap, allergen term), and profiles are few, so the allocation
-works on profiles rather than on users x products.
+profile (calorie cap, allergen term, and country where it matters), and profiles are
+few, so the allocation works on profiles rather than on users x products.
 
-Each clean code gets a bitmask of the profiles it is eligible for (one shuffle
-of one row per code, see ``eligibility``). Codes with the same mask form a
-*signature*. Signatures are bounded by the dimension tables (calorie-cap classes
-times allergen-match patterns), never by the catalogue size, so their counts are
-collected and the driver plans, on counts only, how many codes of each signature
-go to each profile:
+Codes that suit the same profiles form a *signature*. Their counts are collected, with a
+check of their number, and the driver plans, on counts only, how many codes of each
+signature go to each *demand*: the users of one profile who need the same number of codes.
 
 * profiles are taken from the most constrained (smallest eligible supply) to the
-  least; each serves as many waiting users as its still-available eligible codes
-  allow (35 per user), drawing first from signatures that the fewest later
-  profiles can use. A profile that cannot serve everyone is left with fewer than
-  35 available codes, and later profiles only take more, so the result is
-  maximal: an unserved servable user has fewer than 35 eligible codes unused.
+  least, and within one the smallest hands first; each demand serves as many waiting
+  users as its still-available eligible codes allow, drawing first from signatures that
+  the fewest later profiles can use. A demand that cannot serve everyone is left with
+  fewer available codes than one hand, and later demands only take more, so the result is
+  maximal: an unserved user has fewer eligible codes unused than they need.
 
 Executors then do all row work in one pass: codes are ranked inside their
 signature by a seeded hash (``rank_in_groups`` never puts a whole signature in
-one task), rank ranges map to (profile, position) through a small broadcast
-table, users are ranked inside their profile the same way, and hands of 35 meet
-their user through an equi-join on (profile, hand).
+one task), rank ranges map to (demand, position) through a small broadcast
+table, users are ranked inside their demand the same way, and hands of codes meet
+their user through an equi-join on (demand, hand).
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,13 +35,7 @@ from pyspark.sql import functions as F
 from pantry.functions.keys import seeded_key
 from pantry.functions.text import menu_day_key
 from pantry.operators.cleaning import conform_outputs
-from pantry.operators.eligibility import (
-    Profile,
-    collect_profiles,
-    lookup,
-    mask_columns,
-    profile_masks,
-)
+from pantry.operators.eligibility import PROFILE_COLUMNS, Kinds, Profile, bounded_collect, code_kinds, collect_profiles, lookup
 from pantry.operators.profiles import OK, user_profiles
 from pantry.operators.ranking import DEFAULT_ROWS_PER_RANGE, rank_in_groups
 from pantry.schemas import (
@@ -59,6 +52,17 @@ from pantry.session import cut_lineage
 
 POOL_EXHAUSTED = "pool_exhausted"
 DEFAULT_SEED = 42
+# Most distinct sets of profiles that the catalogue's codes may suit.
+MAX_SIGNATURES = 1_000_000
+
+
+@dataclass(frozen=True)
+class Demand:
+    """Users of one profile who need ``size`` codes each."""
+
+    profile: int
+    size: int
+    users: int
 
 
 @dataclass
@@ -69,7 +73,6 @@ class Allocation:
     menu_days: DataFrame  # id, menu_id, day_of_week, five slot ids
     products: DataFrame  # one clean row per used code, warehouse columns
     failures: DataFrame  # user_id, reason
-    rounds: int
     served: int
 
 
@@ -77,23 +80,12 @@ def _empty(spark, schema) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
-def _union(parts: list[DataFrame], spark, schema) -> DataFrame:
-    if not parts:
-        return _empty(spark, schema)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
 def eligible_for_profile(profiles: list[Profile], j: Column) -> Column:
     """Whether the current clean row is eligible for profile index ``j``."""
-    cap = lookup([p.calories_max for p in profiles], j, "float")
-    term = lookup([p.allergen_term for p in profiles], j, "string")
+    cap, term, tag = (lookup([getattr(p, c) for p in profiles], j, t) for c, t in zip(PROFILE_COLUMNS, ("float", "string", "string")))
     a = F.col("allergens")
-    return (F.col("energy_kcal_100g") <= cap) & (
-        term.isNull() | (a.isNotNull() & ~F.coalesce(F.contains(a, term), F.lit(False)))
-    )
+    safe = term.isNull() | (a.isNotNull() & ~F.coalesce(F.contains(a, term), F.lit(False)))
+    return (F.col("energy_kcal_100g") <= cap) & safe & (tag.isNull() | F.contains("countries_tags", tag))
 
 
 def allocate_menus(
@@ -116,8 +108,30 @@ def allocate_menus(
     ``user_id``) are neither served nor reported. Menu ids are consecutive from
     ``first_menu_id``, ordered by profile and then by the users' seeded rank.
     """
+    return allocate_profiles(
+        clean,
+        user_profiles(users, regimes, allergies, overrides),
+        seed=seed,
+        used_codes=used_codes,
+        skip_users=skip_users,
+        first_menu_id=first_menu_id,
+        rows_per_range=rows_per_range,
+    )
+
+
+def allocate_profiles(
+    clean: DataFrame,
+    prof: DataFrame,
+    *,
+    seed: int = DEFAULT_SEED,
+    used_codes: DataFrame | None = None,
+    skip_users: DataFrame | None = None,
+    first_menu_id: int = 1,
+    rows_per_range: int = DEFAULT_ROWS_PER_RANGE,
+) -> Allocation:
+    """``allocate_menus`` for users whose profiles are known: user_id, calories_max,
+    allergen_term, status and, where menus depend on the country, country_tag."""
     spark = clean.sparkSession
-    prof = user_profiles(users, regimes, allergies, overrides)
     if skip_users is not None:
         prof = prof.join(skip_users.select("user_id"), on="user_id", how="left_anti")
     prof = cut_lineage(prof)
@@ -131,79 +145,149 @@ def allocate_menus(
             _empty(spark, PRODUCTS_SCHEMA),
             failures,
             0,
-            0,
-        )
-    profile_table = F.broadcast(
-        spark.createDataFrame(
-            [(p.index, p.calories_max, p.allergen_term) for p in profiles],
-            "j int, _cap float, _term string",
         )
+    hungry = number_profiles(prof.filter(F.col("status") == OK), profiles).select("user_id", "profile", F.lit(MENU_SIZE).alias("size"))
+    hands = deal_hands(clean, hungry, profiles, seed=seed, used_codes=used_codes, rows_per_range=rows_per_range)
+    first_of, total = {}, first_menu_id
+    for demand, served in hands.served.items():
+        first_of[demand], total = total, total + served
+    first_id = lookup([first_of[d] for d in sorted(first_of)], F.col("demand"), "long")
+    menus = hands.users.filter("hand is not null").select((first_id + F.col("hand")).alias("id"), "user_id")
+    menu_days = cut_lineage(
+        lay_out_days(hands.codes.select((first_id + F.col("hand")).alias("menu_id"), "position", "code"))
+    )
+    failures = failures.unionByName(
+        hands.users.filter("hand is null").select("user_id", F.lit(POOL_EXHAUSTED).alias("reason"))
+    )
+    products = used_product_rows(clean, hands.codes.select("code", "profile"), profiles)
+    return Allocation(menus, menu_days, products, failures, total - first_menu_id)
+
+
+def number_profiles(users: DataFrame, profiles: list[Profile]) -> DataFrame:
+    """``users`` with ``profile``, the index of their profile."""
+    keys = [c for c in PROFILE_COLUMNS if c in users.columns]
+    table = users.sparkSession.createDataFrame(
+        [(p.index, *[getattr(p, c) for c in keys]) for p in profiles],
+        ", ".join(["profile int", *[f"_{c} {'float' if c == 'calories_max' else 'string'}" for c in keys]]),
+    )
+    same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in keys])
+    return users.join(F.broadcast(table), same).drop(*[f"_{c}" for c in keys])
+
+
+@dataclass
+class Hands:
+    """Codes dealt to users. ``users``: user_id, demand and hand (null if not served);
+    ``codes``: demand, hand, profile, position (from 0 in the hand) and code."""
+
+    users: DataFrame
+    codes: DataFrame
+    served: dict[int, int]  # hands by demand
+
+
+def deal_hands(
+    clean: DataFrame,
+    hungry: DataFrame,
+    profiles: list[Profile],
+    *,
+    seed: int = DEFAULT_SEED,
+    used_codes: DataFrame | None = None,
+    rows_per_range: int = DEFAULT_ROWS_PER_RANGE,
+) -> Hands:
+    """Deals each of ``hungry`` (user_id, profile, size) ``size`` eligible codes that no
+    one else gets and ``used_codes`` (code) does not hold."""
+    spark = clean.sparkSession
+    sizes = bounded_collect(hungry.groupBy("profile", "size").agg(F.count(F.lit(1)).alias("n")), "demands")
+    demands = [Demand(r["profile"], r["size"], r["n"]) for r in sorted(sizes)]
+    numbered = spark.createDataFrame(
+        [(i, d.profile, d.size) for i, d in enumerate(demands)], "demand int, profile int, size int"
     )
     waiting = cut_lineage(
-        prof.filter(F.col("status") == OK)
-        .join(
-            profile_table,
-            F.col("calories_max").eqNullSafe(F.col("_cap"))
-            & F.col("allergen_term").eqNullSafe(F.col("_term")),
+        hungry.join(F.broadcast(numbered), ["profile", "size"]).select(
+            "user_id", "demand", seeded_key(seed, F.col("user_id")).alias("ukey")
         )
-        .select("user_id", "j", seeded_key(seed, F.col("user_id")).alias("ukey"))
     )
-    candidates = clean.select("code", "energy_kcal_100g", "allergens")
+
     if used_codes is not None:
-        candidates = candidates.join(used_codes.select("code"), on="code", how="left_anti")
-    pool = cut_lineage(profile_masks(candidates, profiles))
-
-    word_names = [f"w{i}" for i in range(len(mask_columns(len(profiles))))]
-    # Bounded by the diets and allergies, not by the catalogue.
-    signatures = pool.groupBy(*word_names).agg(F.count(F.lit(1)).alias("n")).collect()
-    result = _deal_by_signatures(pool, signatures, waiting, profiles, seed, first_menu_id, rows_per_range)
-    menus, menu_days, dealt, left_waiting, rounds, served = result
-    failures = failures.unionByName(
-        left_waiting.select("user_id", F.lit(POOL_EXHAUSTED).alias("reason"))
+        clean = clean.join(used_codes.select("code"), on="code", how="left_anti")
+    pool = cut_lineage(code_kinds(clean, profiles), "pool")
+    judged = pool.groupBy("kinds").agg(F.count(F.lit(1)).alias("n")).withColumn("suited", Kinds(profiles).suited(F.col("kinds")))
+    judged = cut_lineage(judged.filter(F.size("suited") > 0), "signatures")
+    signatures = sorted(bounded_collect(judged.groupBy("suited").agg(F.sum("n").alias("n")), "signatures", MAX_SIGNATURES))
+    supply = [int(r["n"]) for r in signatures]
+    served, takes = plan_takes(supply, [r["suited"] for r in signatures], demands)
+
+    named = spark.createDataFrame([(i, r["suited"]) for i, r in enumerate(signatures)], "sig int, suited array<int>")
+    codes = pool.join(judged.join(named, "suited").select("kinds", "sig"), "kinds").select(
+        "code", "sig", seeded_key(seed, F.col("code")).alias("dkey")
+    )
+    used_per_sig: dict[int, int] = {}
+    for _, s, lo, c, _ in takes:
+        used_per_sig[s] = max(used_per_sig.get(s, 0), lo + c)
+    ranked = cut_lineage(
+        rank_in_groups(codes, "sig", "dkey", ["code"], dict(enumerate(supply)), used_per_sig, rows_per_range)
+    )
+    take_table = F.broadcast(
+        spark.createDataFrame(
+            [(s, lo, lo + c, d, demands[d].profile, demands[d].size, pos) for d, s, lo, c, pos in takes],
+            "sig int, lo long, hi long, demand int, profile int, size int, first_pos long",
+        )
     )
-    products = used_product_rows(clean, dealt, profiles)
-    return Allocation(menus, menu_days.select(*MENU_DAY_COLUMNS), products, failures, rounds, served)
+    at = F.col("first_pos") + F.col("_rank") - F.col("lo")
+    dealt = (
+        ranked.filter(F.col("_rank").isNotNull())
+        .join(take_table, "sig")
+        .filter("_rank >= lo and _rank < hi")
+        .select(
+            "demand", F.floor(at / F.col("size")).cast("long").alias("hand"), "profile",
+            (at % F.col("size")).cast("int").alias("position"), "code",
+        )
+    )
+    users = rank_in_groups(
+        waiting, "demand", "ukey", ["user_id"], {i: d.users for i, d in enumerate(demands)}, served, rows_per_range
+    )
+    users = cut_lineage(users.select("user_id", "demand", F.col("_rank").alias("hand")))
+    return Hands(users, cut_lineage(dealt, "dealt"), served)
 
 
 def plan_takes(
-    supply: list[int],
-    members: list[list[int]],
-    waiting: dict[int, int],
-    order_hint: dict[int, int],
-    menu_size: int = MENU_SIZE,
+    supply: list[int], members: list[list[int]], demands: list[Demand]
 ) -> tuple[dict[int, int], list[tuple[int, int, int, int, int]]]:
-    """Plans on counts how many codes of each signature go to each profile.
+    """Plans on counts how many codes of each signature go to each demand.
 
     ``supply[s]`` is the number of free codes of signature s and ``members[s]``
-    the profiles they are eligible for. Returns the users served per profile and
-    the takes ``(profile, signature, first_rank, count, first_position)``: codes
+    the profiles they are eligible for. Returns the users served per demand and
+    the takes ``(demand, signature, first_rank, count, first_position)``: codes
     of signature s with rank first_rank .. first_rank+count-1 become positions
-    first_position.. of that profile's dealt codes.
+    first_position.. of that demand's dealt codes.
     """
-    sigs_of: dict[int, list[int]] = {j: [] for j in waiting}
+    sigs_of: dict[int, list[int]] = {d.profile: [] for d in demands}
     for s, ms in enumerate(members):
         for j in ms:
-            sigs_of.setdefault(j, []).append(s)
-    total = {j: sum(supply[s] for s in sigs_of[j]) for j in waiting}
-    order = sorted(waiting, key=lambda j: (total[j], order_hint.get(j, j)))
+            if j in sigs_of:
+                sigs_of[j].append(s)
+    total = {j: sum(supply[s] for s in sigs) for j, sigs in sigs_of.items()}
+    order = sorted(range(len(demands)), key=lambda i: (total[demands[i].profile], demands[i].profile, demands[i].size))
     later = [len(ms) for ms in members]
     left = list(supply)
     taken = [0] * len(supply)
     served: dict[int, int] = {}
     takes: list[tuple[int, int, int, int, int]] = []
-    for j in order:
-        for s in sigs_of[j]:
-            later[s] -= 1
-        usable = [s for s in sigs_of[j] if left[s] > 0]
-        t = min(waiting[j], sum(left[s] for s in usable) // menu_size)
-        served[j] = t
-        need = t * menu_size
+    begun = None
+    for i in order:
+        d = demands[i]
+        if d.profile != begun:
+            begun = d.profile
+            for s in sigs_of[begun]:
+                later[s] -= 1
+        usable = [s for s in sigs_of[d.profile] if left[s] > 0]
+        served[i] = min(d.users, sum(left[s] for s in usable) // d.size)
+        need = served[i] * d.size
         position = 0
         for s in sorted(usable, key=lambda s: (later[s], s)):
             if need == 0:
                 break
             c = min(left[s], need)
-            takes.append((j, s, taken[s], c, position))
+            takes.append((i, s, taken[s], c, position))
             taken[s] += c
             left[s] -= c
             need -= c
@@ -211,107 +295,16 @@ def plan_takes(
     return served, takes
 
 
-def _deal_by_signatures(pool, signature_rows, waiting, profiles, seed, first_menu_id, rows_per_range):
-    spark = pool.sparkSession
-    n = len(profiles)
-    word_names = [f"w{i}" for i in range(len(mask_columns(n)))]
-    signature_rows = sorted(signature_rows, key=lambda r: tuple(r[w] for w in word_names))
-    members = []
-    for r in signature_rows:
-        words = [r[w] for w in word_names]
-        members.append([j for j in range(n) if (words[j // 64] >> (j % 64)) & 1])
-    supply = [int(r["n"]) for r in signature_rows]
-    waiting_n = {p.index: p.users for p in profiles}
-    served, takes = plan_takes(supply, members, waiting_n, {p.index: p.first_user for p in profiles})
-
-    sig_table = F.broadcast(
-        spark.createDataFrame(
-            [(i, *[r[w] for w in word_names]) for i, r in enumerate(signature_rows)],
-            ", ".join(["sig int"] + [f"{w} bigint" for w in word_names]),
-        )
-    )
-    codes = pool.join(sig_table, on=word_names, how="inner").select(
-        "code", "sig", seeded_key(seed, F.col("code")).alias("dkey")
-    )
-    used_per_sig: dict[int, int] = {}
-    for _, s, lo, c, _ in takes:
-        used_per_sig[s] = max(used_per_sig.get(s, 0), lo + c)
-    ranked = cut_lineage(
-        rank_in_groups(
-            codes, "sig", "dkey", ["code"], dict(enumerate(supply)), used_per_sig, rows_per_range
-        )
-    )
-    take_table = F.broadcast(
-        spark.createDataFrame(
-            [(s, lo, lo + c, j, pos) for j, s, lo, c, pos in takes] or [(-1, 0, 0, 0, 0)],
-            "sig int, lo long, hi long, j int, first_pos long",
-        )
-    )
-    dealt = ranked.filter(F.col("_rank").isNotNull()).alias("r").join(
-        take_table.alias("t"),
-        (F.col("r.sig") == F.col("t.sig"))
-        & (F.col("r._rank") >= F.col("t.lo"))
-        & (F.col("r._rank") < F.col("t.hi")),
-    ).select(
-        F.col("r.code").alias("code"),
-        F.col("t.j").alias("j"),
-        (F.col("t.first_pos") + F.col("r._rank") - F.col("t.lo")).alias("_pos"),
-    )
-    ranked_users = cut_lineage(
-        rank_in_groups(waiting, "j", "ukey", ["user_id"], dict(waiting_n), served, rows_per_range)
-    )
-    menus, menu_days, dealt_codes, total = _hands_to_menus(
-        dealt, ranked_users, served, first_menu_id
-    )
-    left_waiting = ranked_users.filter(F.col("_rank").isNull()).select("user_id", "j")
-    return menus, cut_lineage(menu_days), dealt_codes, left_waiting, 1, total
-
-
-def _hands_to_menus(dealt, ranked_users, served, first_menu_id):
-    """Joins hands of 35 dealt codes (``_pos`` within profile ``j``) to the
-    served users (``_rank`` within ``j``) and lays each menu out as 7 days."""
-    first_of: dict[int, int] = {}
-    total = 0
-    for j in sorted(j for j, s in served.items() if s > 0):
-        first_of[j] = total
-        total += served[j]
-    first_ids = F.broadcast(
-        ranked_users.sparkSession.createDataFrame(
-            [(j, first_menu_id + n) for j, n in first_of.items()], "j int, first_id long"
-        )
-    )
-    hands = dealt.select(
-        "j",
-        F.floor(F.col("_pos") / MENU_SIZE).cast("long").alias("hand"),
-        (F.col("_pos") % MENU_SIZE).cast("int").alias("pos"),
-        "code",
-    )
-    served_users = (
-        ranked_users.filter(F.col("_rank").isNotNull())
-        .join(first_ids, on="j")
-        .select("j", F.col("_rank").alias("hand"), "user_id", (F.col("first_id") + F.col("_rank")).alias("menu_id"))
-    )
+def lay_out_days(picks: DataFrame) -> DataFrame:
+    """menu_days from picks (menu_id, position 0..34, code)."""
     slots = len(SLOTS)
-    menu_days = (
-        hands.join(served_users, on=["j", "hand"], how="inner")
-        .groupBy(
-            "menu_id", (F.floor(F.col("pos") / slots) + 1).cast("int").alias("day_of_week")
-        )
-        .agg(
-            *[
-                F.max(F.when(F.col("pos") % slots == k, F.col("code"))).alias(SLOT_COLUMNS[k])
-                for k in range(slots)
-            ]
-        )
-        .select(
-            menu_day_key(F.col("menu_id"), F.col("day_of_week")).alias("id"),
-            "menu_id",
-            "day_of_week",
-            *SLOT_COLUMNS,
-        )
+    day = (F.floor(F.col("position") / slots) + 1).cast("int")
+    return (
+        picks.groupBy("menu_id", day.alias("day_of_week"))
+        .agg(*[F.max(F.when(F.col("position") % slots == k, F.col("code"))).alias(c) for k, c in enumerate(SLOT_COLUMNS)])
+        .withColumn("id", menu_day_key(F.col("menu_id"), F.col("day_of_week")))
+        .select(*MENU_DAY_COLUMNS)
     )
-    menus = served_users.select(F.col("menu_id").alias("id"), "user_id")
-    return menus, menu_days, hands.select("code", "j"), total
 
 
 def used_product_rows(clean: DataFrame, dealt: DataFrame, profiles: list[Profile]) -> DataFrame:
@@ -321,7 +314,7 @@ def used_product_rows(clean: DataFrame, dealt: DataFrame, profiles: list[Profile
     map-side, so a code with many versions never gathers in one task).
     """
     versions = clean.join(dealt, on="code", how="inner").filter(
-        eligible_for_profile(profiles, F.col("j"))
+        eligible_for_profile(profiles, F.col("profile"))
     )
     others = [c for c in CATALOGUE_COLUMNS if c != "code"]
     one = versions.groupBy("code").agg(F.min(F.struct(*others)).alias("r")).select(

@@ -147,12 +147,13 @@ def round_nutrients(df: DataFrame, columns: list[str] = NUTRIENTS) -> DataFrame:
     return df.withColumns({c: F.round(F.col(c), 1).cast("float") for c in columns})
 
 
-def clean_rule(tag: str = DEFAULT_COUNTRY_TAG) -> Column:
-    """All row rules of the cleaning, in one predicate."""
-    return present_rule() & country_rule(tag) & grade_rule() & ranges_rule() & ascii_rule()
+def clean_rule(tag: str | None = DEFAULT_COUNTRY_TAG) -> Column:
+    """All row rules of the cleaning, in one predicate; without a tag, for every country."""
+    sold = F.lit(True) if tag is None else country_rule(tag)
+    return present_rule() & sold & grade_rule() & ranges_rule() & ascii_rule()
 
 
-def clean_unrounded(raw: DataFrame, tag: str = DEFAULT_COUNTRY_TAG) -> DataFrame:
+def clean_unrounded(raw: DataFrame, tag: str | None = DEFAULT_COUNTRY_TAG) -> DataFrame:
     """Parsed rows that pass every rule, exact duplicates removed, not yet rounded.
 
     The ASCII rule depends only on deduplicated columns, so it is applied before
@@ -162,7 +163,7 @@ def clean_unrounded(raw: DataFrame, tag: str = DEFAULT_COUNTRY_TAG) -> DataFrame
 
 
 def clean_products(
-    raw: DataFrame, tag: str = DEFAULT_COUNTRY_TAG, partitions: int | None = None
+    raw: DataFrame, tag: str | None = DEFAULT_COUNTRY_TAG, partitions: int | None = None
 ) -> DataFrame:
     """The clean catalogue: 20 typed columns, valid rows only, nutrients rounded.
 
@@ -280,19 +281,3 @@ def judge_copies(passing: DataFrame) -> DataFrame:
             ~ascii_rule(), F.lit("non_ascii")
         ),
     ).drop("_p", "_keep_id")
-
-
-def split_catalogue(raw: DataFrame, tag: str = DEFAULT_COUNTRY_TAG) -> tuple[DataFrame, DataFrame]:
-    """Splits the raw export into kept rows and rejected rows with their reason.
-
-    Returns ``(kept, rejected)``: ``kept`` holds the 20 parsed, unrounded columns
-    of each kept row; ``rejected`` holds the 25 raw columns plus ``reason``.
-    """
-    rule_rejects, passing = split_by_row_rules(raw, tag)
-    judged = judge_copies(passing)
-    raw_out = [F.col(f"_raw_{c}").alias(c) for c in RAW_COLUMNS]
-    rejected = rule_rejects.unionByName(
-        judged.filter(F.col("_reason").isNotNull()).select(*raw_out, F.col("_reason").alias("reason"))
-    )
-    kept = judged.filter(F.col("_reason").isNull()).select(*CATALOGUE_COLUMNS)
-    return kept, rejected

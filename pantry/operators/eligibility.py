@@ -1,23 +1,25 @@
 """Which products each diet, allergy or profile may receive.
 
-Diets, allergies and profiles are bounded by the dimension tables, so they are
-collected to the driver after a size check and turned into one condition per
-entry. Each clean row gets a bitmask of the entries it satisfies; masks are
-merged per code with ``bit_or`` (a code is eligible when any of its clean rows
-is). That is one shuffle of one row per code, never a products x profiles join.
-Outputs that list (entry, code) pairs explode the set bits map-side afterwards.
+Diets, allergies and profiles are *entries*: a calorie cap, an allergen term and a
+country tag, each optional. Distinct caps, terms and tags go into every row's stage as
+literal arrays, so a plan has the same size for ten entries and for thousands.
+
+1. A clean row is reduced to its *kind*: how many caps its energy exceeds, which terms its
+   allergens mention, and which tags its countries list.
+2. A code's distinct kinds are gathered in one shuffle of one row per code and kind. A code
+   suits an entry when one of its kinds does.
+3. Codes of the same kinds are judged together: entries meet the few distinct lists of
+   kinds, never the catalogue.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
-from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pantry.functions.bitmask import any_bit, has_bit, pack_bits, pack_word, set_bits, word_count
 from pantry.operators.profiles import OK, allergen_term_column
 
 # Most entries collected to the driver. Profiles are at most
@@ -25,13 +27,23 @@ from pantry.operators.profiles import OK, allergen_term_column
 MAX_ENTRIES = 100_000
 
 
+PROFILE_COLUMNS = ["calories_max", "allergen_term", "country_tag"]
+
+
 @dataclass(frozen=True)
-class Profile:
-    index: int
-    calories_max: float
-    allergen_term: str | None
-    users: int
-    first_user: int
+class Entry:
+    """What a product must meet; a value of ``None`` demands nothing."""
+
+    calories_max: float | None = None
+    allergen_term: str | None = None
+    country_tag: str | None = None
+
+
+@dataclass(frozen=True)
+class Profile(Entry):
+    index: int = 0
+    users: int = 0
+    first_user: int = 0
 
 
 def bounded_collect(df: DataFrame, what: str, limit: int = MAX_ENTRIES) -> list:
@@ -61,34 +73,70 @@ def profile_condition(cap: float | None, term: str | None) -> Column:
     return cap_condition(cap) & term_condition(term)
 
 
-def code_masks(rows: DataFrame, conditions: list[Column], key: str = "code") -> DataFrame:
-    """One row per ``key`` with words w0.. of the conditions any of its rows meets.
+class Kinds:
+    """Judges rows and codes against ``entries``."""
+
+    def __init__(self, entries: Sequence[Entry]):
+        self.caps = sorted({e.calories_max for e in entries if e.calories_max is not None})
+        self.terms = sorted({e.allergen_term for e in entries if e.allergen_term is not None})
+        self.tags = sorted({e.country_tag for e in entries if e.country_tag is not None})
+        at = [{v: i for i, v in enumerate(values)} for values in (self.caps, self.terms, self.tags)]
+        # An entry without a cap takes every energy; one without a term or tag has -1.
+        self.demands = [
+            [at[0].get(e.calories_max, len(self.caps)) for e in entries],
+            [at[1].get(e.allergen_term, -1) for e in entries],
+            [at[2].get(e.country_tag, -1) for e in entries],
+        ]
+
+    def kind(self) -> Column:
+        """The kind of a clean row."""
+        energy, allergens = F.col("energy_kcal_100g"), F.col("allergens")
+        exceeded = F.size(F.filter(_literals(self.caps, "float"), lambda cap: ~F.coalesce(energy <= cap, F.lit(False))))
+        return F.struct(
+            exceeded.alias("exceeded"),
+            F.when(allergens.isNotNull(), _mentioned(self.terms, allergens)).alias("terms"),
+            _mentioned(self.tags, F.col("countries_tags")).alias("tags") if self.tags else F.lit(None).cast("array<int>").alias("tags"),
+        )
 
-    Keys meeting no condition are left out.
-    """
-    if not conditions:
-        raise ValueError("no conditions")
-    return _merge_masks(rows, pack_bits(conditions), key)
+    def suited(self, kinds: Column) -> Column:
+        """The numbers of the entries that one of ``kinds`` suits, ascending."""
+        numbers = F.sequence(F.lit(0), F.lit(len(self.demands[0]) - 1))
+        entries = F.arrays_zip(*[
+            x.alias(name) for x, name in zip((numbers, *[_literals(d, "int") for d in self.demands]), ("n", "cap", "term", "tag"))
+        ])
 
+        def suits(e: Column, k: Column) -> Column:
+            safe = (e["term"] < 0) | F.coalesce(~F.array_contains(k["terms"], e["term"]), F.lit(False))
+            sold = (e["tag"] < 0) | F.coalesce(F.array_contains(k["tags"], e["tag"]), F.lit(False))
+            return (k["exceeded"] <= e["cap"]) & safe & sold
+
+        return F.transform(F.filter(entries, lambda e: F.exists(kinds, lambda k: suits(e, k))), lambda e: e["n"])
+
+
+def _literals(values: list, dtype: str) -> Column:
+    return F.array(*[F.lit(v) for v in values]).cast(f"array<{dtype}>")
 
-def _merge_masks(rows: DataFrame, words: list[Column], key: str) -> DataFrame:
-    names = [f"w{i}" for i in range(len(words))]
-    return (
-        rows.select(F.col(key), *[w.alias(n) for w, n in zip(words, names)])
-        .filter(any_bit([F.col(n) for n in names]))
-        .groupBy(key)
-        .agg(*[F.bit_or(n).alias(n) for n in names])
-    )
 
+def _mentioned(words: list[str], text: Column) -> Column:
+    """The places in ``words`` of those that ``text`` contains, case-sensitively."""
+    places = F.transform(_literals(words, "string"), lambda w, i: F.when(F.contains(text, w), i))
+    return F.array_compact(places)
 
-def mask_columns(n: int) -> list[Column]:
-    return [F.col(f"w{i}") for i in range(word_count(n))]
+
+def code_kinds(rows: DataFrame, entries: Sequence[Entry]) -> DataFrame:
+    """One row per code: code and kinds, the distinct kinds of its rows."""
+    return (
+        rows.select("code", Kinds(entries).kind().alias("kind"))
+        .distinct()
+        .groupBy("code")
+        .agg(F.sort_array(F.collect_list("kind")).alias("kinds"))
+    )
 
 
-def explode_matches(masks: DataFrame, n: int, key: str = "code", index: str = "idx") -> DataFrame:
-    """(key, index) for every set bit of the masks; generated map-side."""
-    words = mask_columns(n)
-    return masks.select(F.col(key), F.explode(set_bits(words, n)).alias(index))
+def suited_codes(rows: DataFrame, entries: Sequence[Entry]) -> DataFrame:
+    """(idx, code) for every entry, by its number, and code that suits it."""
+    kinds = code_kinds(rows, entries)
+    return kinds.select(F.explode(Kinds(entries).suited(F.col("kinds"))).alias("idx"), "code")
 
 
 def lookup(values: list, index: Column, dtype: str) -> Column:
@@ -110,10 +158,8 @@ def filter_calorie_cap(clean: DataFrame, regimes: DataFrame) -> DataFrame:
     ]
     if not diets:
         return clean.sparkSession.createDataFrame([], "regime_id bigint, code bigint")
-    masks = code_masks(clean, [cap_condition(cap) for _, cap in diets])
-    ids = [int(d) for d, _ in diets]
-    return explode_matches(masks, len(diets)).select(
-        lookup(ids, F.col("idx"), "bigint").alias("regime_id"), "code"
+    return suited_codes(clean, [Entry(calories_max=cap) for _, cap in diets]).select(
+        lookup([int(d) for d, _ in diets], F.col("idx"), "bigint").alias("regime_id"), "code"
     )
 
 
@@ -136,8 +182,7 @@ def exclude_allergen(
     terms = _allergy_terms(allergies, overrides)
     if not terms:
         return clean.sparkSession.createDataFrame([], "allergy_id bigint, code bigint")
-    masks = code_masks(clean, [term_condition(t) for _, t in terms])
-    return explode_matches(masks, len(terms)).select(
+    return suited_codes(clean, [Entry(allergen_term=t) for _, t in terms]).select(
         lookup([i for i, _ in terms], F.col("idx"), "bigint").alias("allergy_id"), "code"
     )
 
@@ -148,53 +193,42 @@ def allergen_term_coverage(
     """Per allergy: codes whose allergens mention the term, codes with NULL
     allergens, and codes that stay eligible.
 
-    Per code, three masks are merged with ``bit_or`` (one shuffle of one row per
-    code); a single global aggregate then counts set bits per allergy.
+    Codes are counted by their kinds first, so allergies meet the few distinct lists
+    of kinds.
     """
     spark = clean.sparkSession
     terms = _allergy_terms(allergies, overrides)
     schema = "allergy_id bigint, term string, matching_codes bigint, null_codes bigint, eligible_codes bigint"
     if not terms:
         return spark.createDataFrame([], schema)
-    n = len(terms)
-    a = F.col("allergens")
-    match_words = pack_bits(
-        [F.coalesce(F.contains(a, F.lit(t)), F.lit(False)) if t is not None else F.lit(False) for _, t in terms]
+    entries = [Entry(allergen_term=t) for _, t in terms]
+    judge = Kinds(entries)
+    counted = code_kinds(clean, entries).groupBy("kinds").agg(F.count(F.lit(1)).alias("n"))
+    suited = judge.suited(F.col("kinds"))
+    mentioned = F.flatten(F.transform("kinds", lambda k: F.coalesce(k["terms"], F.array().cast("array<int>"))))
+    numbered = F.posexplode(_literals(judge.demands[1], "int")).alias("idx", "term")
+    per_kind = counted.select(
+        "n", suited.alias("suited"), mentioned.alias("mentioned"),
+        F.exists("kinds", lambda k: k["terms"].isNull()).alias("unknown"),
     )
-    pass_words = pack_bits([term_condition(t) for _, t in terms])
-    nw = len(match_words)
-    per_code = (
-        clean.select(
-            "code",
-            *[w.alias(f"m{i}") for i, w in enumerate(match_words)],
-            *[w.alias(f"p{i}") for i, w in enumerate(pass_words)],
-            a.isNull().cast("int").alias("nul"),
-        )
-        .groupBy("code")
+    return (
+        per_kind.select("*", numbered)
+        .groupBy("idx")
         .agg(
-            *[F.bit_or(f"m{i}").alias(f"m{i}") for i in range(nw)],
-            *[F.bit_or(f"p{i}").alias(f"p{i}") for i in range(nw)],
-            F.max("nul").alias("nul"),
+            *[
+                F.coalesce(F.sum(F.when(met, F.col("n"))), F.lit(0)).alias(name)
+                for name, met in (
+                    ("matching_codes", F.array_contains("mentioned", F.col("term"))),
+                    ("null_codes", F.col("unknown")),
+                    ("eligible_codes", F.array_contains("suited", F.col("idx"))),
+                )
+            ]
+        )
+        .select(
+            lookup([i for i, _ in terms], F.col("idx"), "bigint").alias("allergy_id"),
+            lookup([t for _, t in terms], F.col("idx"), "string").alias("term"),
+            "matching_codes", "null_codes", "eligible_codes",
         )
-    )
-    m = [F.col(f"m{i}") for i in range(nw)]
-    p = [F.col(f"p{i}") for i in range(nw)]
-    totals = per_code.agg(
-        *[F.count_if(has_bit(m, j)).alias(f"match{j}") for j in range(n)],
-        *[F.count_if(has_bit(p, j)).alias(f"pass{j}") for j in range(n)],
-        F.count_if(F.col("nul") == 1).alias("nulls"),
-    )
-    stack = ", ".join(
-        f"{j}, coalesce(match{j}, 0L), coalesce(nulls, 0L), coalesce(pass{j}, 0L)" for j in range(n)
-    )
-    counted = totals.selectExpr(f"stack({n}, {stack}) AS (idx, matching_codes, null_codes, eligible_codes)")
-    ids = [i for i, _ in terms]
-    return counted.select(
-        lookup(ids, F.col("idx"), "bigint").alias("allergy_id"),
-        lookup([t for _, t in terms], F.col("idx"), "string").alias("term"),
-        F.col("matching_codes").cast("bigint"),
-        F.col("null_codes").cast("bigint"),
-        F.col("eligible_codes").cast("bigint"),
     )
 
 
@@ -202,49 +236,22 @@ def allergen_term_coverage(
 
 
 def collect_profiles(user_profiles: DataFrame) -> list[Profile]:
-    """The distinct profiles of servable users, indexed by their lowest user id."""
+    """The distinct profiles of servable users, indexed by their lowest user id. Users
+    are told apart by country when ``user_profiles`` has a column country_tag."""
+    keys = [c for c in PROFILE_COLUMNS if c in user_profiles.columns]
     rows = bounded_collect(
         user_profiles.filter(F.col("status") == OK)
-        .groupBy("calories_max", "allergen_term")
+        .groupBy(*keys)
         .agg(F.count(F.lit(1)).alias("users"), F.min("user_id").alias("first_user")),
         "profiles",
     )
     rows = sorted(rows, key=lambda r: r["first_user"])
     return [
-        Profile(i, float(r["calories_max"]), r["allergen_term"], int(r["users"]), int(r["first_user"]))
+        Profile(**{c: r[c] for c in keys}, index=i, users=int(r["users"]), first_user=int(r["first_user"]))
         for i, r in enumerate(rows)
     ]
 
 
-def profile_masks(clean: DataFrame, profiles: list[Profile]) -> DataFrame:
-    """(code, w0..) with one bit per profile the code is eligible for.
-
-    A row starts with the profiles whose cap its energy is within and loses those
-    whose term its allergens mention; unknown allergens lose every profile with a
-    term. Each row costs one comparison per distinct cap and one substring test per
-    distinct term, however many profiles combine them. Masks are merged per code
-    with ``bit_or``.
-    """
-    caps = sorted({p.calories_max for p in profiles})
-    terms = sorted({p.allergen_term for p in profiles if p.allergen_term is not None})
-    energy = F.col("energy_kcal_100g")
-    below = [F.when(energy > F.lit(c).cast("float"), 1).otherwise(0) for c in caps]
-    judged = clean.select(
-        "code",
-        F.when(energy.isNull() | F.isnan(energy), len(caps)).otherwise(reduce(add, below)).alias("_below"),
-        *[F.coalesce(term_condition(t), F.lit(False)).alias(f"_safe{i}") for i, t in enumerate(terms)],
-    )
-    words = []
-    for w in range(word_count(len(profiles))):
-        within = [pack_word([p.index for p in profiles if p.calories_max >= c], w) for c in caps]
-        word = lookup([*within, 0], F.col("_below"), "long")
-        for i, t in enumerate(terms):
-            others = ~pack_word([p.index for p in profiles if p.allergen_term == t], w)
-            word = word.bitwiseAND(F.when(F.col(f"_safe{i}"), F.lit(-1).cast("long")).otherwise(F.lit(others).cast("long")))
-        words.append(word)
-    return _merge_masks(judged, words, "code")
-
-
 def eligible_products(clean: DataFrame, user_profiles: DataFrame) -> DataFrame:
     """(calories_max, allergen_term, code) for every servable profile and eligible code."""
     profiles = collect_profiles(user_profiles)
@@ -252,7 +259,7 @@ def eligible_products(clean: DataFrame, user_profiles: DataFrame) -> DataFrame:
         return clean.sparkSession.createDataFrame(
             [], "calories_max float, allergen_term string, code bigint"
         )
-    pairs = explode_matches(profile_masks(clean, profiles), len(profiles))
+    pairs = suited_codes(clean, profiles)
     return pairs.select(
         lookup([p.calories_max for p in profiles], F.col("idx"), "float").alias("calories_max"),
         lookup([p.allergen_term for p in profiles], F.col("idx"), "string").alias("allergen_term"),
@@ -267,12 +274,15 @@ def profile_pool_sizes(clean: DataFrame, user_profiles: DataFrame, menu_size: in
     profiles = collect_profiles(user_profiles)
     if not profiles:
         return spark.createDataFrame([], schema)
-    n = len(profiles)
-    masks = profile_masks(clean, profiles)
-    words = mask_columns(n)
-    totals = masks.agg(*[F.count_if(has_bit(words, j)).alias(f"c{j}") for j in range(n)])
-    stack = ", ".join(f"{j}, coalesce(c{j}, 0L)" for j in range(n))
-    counted = totals.selectExpr(f"stack({n}, {stack}) AS (idx, eligible_codes)")
+    judge = Kinds(profiles)
+    per_kind = code_kinds(clean, profiles).groupBy("kinds").agg(F.count(F.lit(1)).alias("n"))
+    found = per_kind.select("n", F.explode(judge.suited(F.col("kinds"))).alias("idx")).groupBy("idx").agg(F.sum("n").alias("n"))
+    counted = (
+        spark.range(len(profiles))
+        .select(F.col("id").cast("int").alias("idx"))
+        .join(found, "idx", "left")
+        .select("idx", F.coalesce("n", F.lit(0)).alias("eligible_codes"))
+    )
     return counted.select(
         lookup([p.calories_max for p in profiles], F.col("idx"), "float").alias("calories_max"),
         lookup([p.allergen_term for p in profiles], F.col("idx"), "string").alias("allergen_term"),

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 OK = "ok"
 NO_DIET = "no_diet"
 UNKNOWN_ALLERGY = "unknown_allergy"
+NO_COUNTRY = "no_country"
 # The allergy entry of users who declare that they have none.
 NO_ALLERGY = "None"
 
@@ -103,6 +104,18 @@ def user_profiles(
     )
 
 
+def with_country(profiles: DataFrame, users: DataFrame, country_tags: DataFrame) -> DataFrame:
+    """``profiles`` with country_tag, the tag of products sold in the user's country.
+    Users who could be served otherwise but have no such tag get status 'no_country'."""
+    homes = users.select(F.col("id").alias("user_id"), "country_code").join(
+        country_tags.select("country_code", "country_tag"), "country_code"
+    )
+    missing = (F.col("status") == OK) & F.col("country_tag").isNull()
+    return profiles.join(homes.select("user_id", "country_tag"), "user_id", "left").withColumn(
+        "status", F.when(missing, NO_COUNTRY).otherwise(F.col("status"))
+    )
+
+
 def distinct_profiles(profiles: DataFrame) -> DataFrame:
     """Distinct (calories_max, allergen_term) of servable users, with user counts."""
     return (

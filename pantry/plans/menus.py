@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pantry.operators import menus as M
 from pantry.operators import warehouse as W
-from pantry.operators.allocation import DEFAULT_SEED, Allocation, allocate_menus
-from pantry.operators.cleaning import one_row_per_code
-from pantry.operators.profiles import user_profiles
+from pantry.operators.allocation import DEFAULT_SEED, Allocation, allocate_menus, allocate_profiles
+from pantry.operators.cleaning import clean_products, one_row_per_code
+from pantry.operators.profiles import user_profiles, with_country
 from pantry.operators.sampling import pick_some
 from pantry.plans.catalogue import clean_catalogue, clean_versions
+from pantry.schemas import SLOT_COLUMNS
 from pantry.session import cut_lineage
 from pantry.sources.tables import Tables
 
@@ -44,6 +46,21 @@ def menu_failures(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED) ->
     return allocation(spark, folder, seed).failures
 
 
+def country_allocation(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED) -> Allocation:
+    """Allocates exclusive weekly menus of products sold in each user's own country."""
+    t = Tables(spark, folder)
+    clean = cut_lineage(clean_products(t.food_products, tag=None), "clean")
+    profiles = with_country(user_profiles(t.users, t.regimes, t.allergies), t.users, t.country_tags)
+    return allocate_profiles(clean, profiles, seed=seed)
+
+
+def allocation_by_country(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """The menu days of an allocation by country, with their user."""
+    made = country_allocation(spark, folder, seed)
+    owners = made.menus.select(F.col("id").alias("menu_id"), "user_id")
+    return made.menu_days.join(owners, "menu_id").select("id", "menu_id", "user_id", "day_of_week", *SLOT_COLUMNS)
+
+
 def stored_used_codes(spark: SparkSession, folder: str) -> DataFrame:
     """Codes already used by the stored warehouse (slots and stored products)."""
     t = Tables(spark, folder)

@@ -8,10 +8,13 @@ from pantry.operators import integrity as I
 from pantry.operators import warehouse as W
 from pantry.operators.cleaning import dated_versions
 from pantry.operators.profiles import user_profiles
-from pantry.plans.catalogue import clean_versions, raw_catalogue
-from pantry.session import scratch_dir
+from pantry.operators.repair import repair_menus
+from pantry.plans.catalogue import clean_catalogue, clean_versions, raw_catalogue
+from pantry.plans.pipeline import NAME_RULE
+from pantry.session import cut_lineage, scratch_dir
 from pantry.sources.tables import Tables
 from pantry.sources.versioned import read_latest, write_version
+from pantry.sources.warehouse_store import ParquetWarehouse
 
 # Tables checked by the integrity rules, under the names the rules use.
 CHECKED_TABLES = [
@@ -57,6 +60,24 @@ def warehouse_integrity_report(spark: SparkSession, folder: str, fail: bool = Fa
     return I.integrity_report(tables)
 
 
+def repair_stored_menus(spark: SparkSession, folder: str, warehouse_root: str | None = None) -> DataFrame:
+    """Repairs the stored menus and loads them into a new warehouse, with the menus left
+    out and why in its table ``left_out_menus``. Returns one row per menu, day and slot.
+
+    Loading checks keys, references and column rules; stored products may already have
+    names beyond the column's limit, so that rule is not applied.
+    """
+    t = Tables(spark, folder)
+    clean = cut_lineage(clean_catalogue(spark, folder), "clean")
+    repair = repair_menus(clean, _profiles(t), t.stored_menus, t.stored_menu_days, t.stored_products)
+    store = ParquetWarehouse(spark, warehouse_root or scratch_dir(spark, "repaired"), waived=(NAME_RULE,))
+    repair.left_out.write.parquet(store.path("left_out_menus"))
+    tables = {"menus": repair.menus, "products": repair.products, "menu_days": repair.menu_days}
+    store.stage("repair", tables, spark.createDataFrame([], "user_id long, reason string"))
+    store.commit("repair", {"users": t.users})
+    return repair.picks
+
+
 def audit_stored_menus(spark: SparkSession, folder: str) -> DataFrame:
     """Broken weeks, repeated and reused products, and unsafe products."""
     t = Tables(spark, folder)

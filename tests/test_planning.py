@@ -9,12 +9,9 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from pantry.functions.keys import seeded_key
-from pantry.operators.allocation import plan_takes
+from pantry.operators.allocation import Demand, plan_takes
 from pantry.operators.ranking import rank_in_groups
 
-MENU = 35
-
-
 @st.composite
 def instances(draw):
     profiles = draw(st.integers(1, 6))
@@ -24,33 +21,35 @@ def instances(draw):
         for _ in range(sigs)
     ]
     supply = [draw(st.integers(0, 200)) for _ in range(sigs)]
-    waiting = {j: draw(st.integers(0, 6)) for j in range(profiles)}
-    return supply, members, waiting
+    sizes = st.one_of(st.just([35]), st.lists(st.integers(1, 35), min_size=1, max_size=4, unique=True))
+    demands = [Demand(j, size, draw(st.integers(0, 6))) for j in range(profiles) for size in draw(sizes)]
+    return supply, members, draw(st.permutations(demands))
 
 
 @settings(max_examples=300, deadline=None)
 @given(instances())
 def test_plan_is_exclusive_complete_and_maximal(inst):
-    supply, members, waiting = inst
-    served, takes = plan_takes(supply, members, waiting, {j: j for j in waiting}, MENU)
+    supply, members, demands = inst
+    served, takes = plan_takes(supply, members, demands)
     taken = [0] * len(supply)
-    per_profile = {j: 0 for j in waiting}
+    dealt = [0] * len(demands)
     ranges = {}
-    for j, s, lo, count, pos in takes:
-        assert j in members[s], "a profile took codes it is not eligible for"
+    for i, s, lo, count, pos in takes:
+        assert demands[i].profile in members[s], "a profile took codes it is not eligible for"
+        assert pos == dealt[i], "positions overlap or leave gaps"
         ranges.setdefault(s, []).append((lo, lo + count))
         taken[s] += count
-        per_profile[j] += count
+        dealt[i] += count
     for s, rs in ranges.items():
         rs.sort()
         assert rs[0][0] == 0 and all(a[1] == b[0] for a, b in zip(rs, rs[1:])), "ranges overlap or leave gaps"
     assert all(t <= n for t, n in zip(taken, supply)), "a signature gave more codes than it has"
-    for j in waiting:
-        assert served[j] <= waiting[j]
-        assert per_profile[j] == MENU * served[j], "hands are not full"
-        if served[j] < waiting[j]:
-            left = sum(supply[s] - taken[s] for s, ms in enumerate(members) if j in ms)
-            assert left < MENU, f"profile {j} left waiting users with {left} codes free"
+    for i, d in enumerate(demands):
+        assert served[i] <= d.users
+        assert dealt[i] == d.size * served[i], "hands are not full"
+        if served[i] < d.users:
+            left = sum(supply[s] - taken[s] for s, ms in enumerate(members) if d.profile in ms)
+            assert left < d.size, f"{d} was not served with {left} codes free"
 
 
 def test_range_split_ranks_equal_a_plain_window(spark):

@@ -6,7 +6,7 @@ import pytest
 
 from pantry.operators import integrity, warehouse
 from pantry.operators.cleaning import cache_catalogue, clean_products
-from pantry.operators.eligibility import Profile, filter_calorie_cap, profile_masks
+from pantry.operators.eligibility import Entry, filter_calorie_cap, suited_codes
 from pantry.operators.menus import weekly_menu
 from pantry.plans.pipeline import run_menu_job, split_storable
 from pantry.schemas import CATALOGUE_COLUMNS, MENU_DAYS_SCHEMA, MENUS_SCHEMA, PRODUCTS_SCHEMA
@@ -81,11 +81,14 @@ def test_one_plan_covers_hundreds_of_diets_and_profiles(spark):
     pairs = {tuple(r) for r in filter_calorie_cap(clean, regimes).collect()}
     assert pairs == {(i, 1) for i in range(10, 300)} | {(299, 2)}
     kinds = [(float(i), t) for i in range(300) for t in (None, "milk")]
-    profiles = [Profile(i, cap, term, 1, i) for i, (cap, term) in enumerate(kinds)]
-    masks = {r["code"]: r for r in profile_masks(clean, profiles).collect()}
-    for i, (cap, term) in enumerate(kinds):
-        bit = {code: (r[f"w{i // 64}"] >> (i % 64)) & 1 for code, r in masks.items()}
-        assert bit == {1: int(cap >= (10 if term is None else 291)), 2: int(cap >= 299 and term is None)}
+    entries = [Entry(cap, term) for cap, term in kinds]
+    suited = suited_codes(clean, entries)
+    got = {(r["idx"], r["code"]) for r in suited.collect()}
+    want = {(i, 1) for i, (cap, term) in enumerate(kinds) if cap >= (10 if term is None else 291)}
+    assert got == want | {(i, 2) for i, (cap, term) in enumerate(kinds) if cap >= 299 and term is None}
+    # Caps and terms are data: more of them make no larger plan.
+    nodes = [len(suited_codes(clean, e)._jdf.queryExecution().optimizedPlan().toString().split("\n")) for e in (entries, entries[:3])]
+    assert nodes[0] == nodes[1]
 
 
 def test_weekly_menu_names_the_reason_for_failing(spark):
