@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 from pantry.functions.keys import seeded_key
 from pantry.functions.text import menu_day_key
 from pantry.operators.cleaning import conform_outputs
-from pantry.operators.eligibility import PROFILE_COLUMNS, Kinds, Profile, bounded_collect, code_kinds, collect_profiles, lookup
+from pantry.operators.eligibility import PROFILE_COLUMNS, Profile, bounded_collect, code_kinds, collect_profiles, judge_kinds, lookup
 from pantry.operators.profiles import OK, user_profiles
 from pantry.operators.ranking import DEFAULT_ROWS_PER_RANGE, rank_in_groups
 from pantry.schemas import (
@@ -210,8 +210,7 @@ def deal_hands(
     if used_codes is not None:
         clean = clean.join(used_codes.select("code"), on="code", how="left_anti")
     pool = cut_lineage(code_kinds(clean, profiles), "pool")
-    judged = pool.groupBy("kinds").agg(F.count(F.lit(1)).alias("n")).withColumn("suited", Kinds(profiles).suited(F.col("kinds")))
-    judged = cut_lineage(judged.filter(F.size("suited") > 0), "signatures")
+    judged = cut_lineage(judge_kinds(pool, profiles), "signatures").filter(F.size("suited") > 0)
     signatures = sorted(bounded_collect(judged.groupBy("suited").agg(F.sum("n").alias("n")), "signatures", MAX_SIGNATURES))
     supply = [int(r["n"]) for r in signatures]
     served, takes = plan_takes(supply, [r["suited"] for r in signatures], demands)

@@ -95,7 +95,7 @@ class Kinds:
         return F.struct(
             exceeded.alias("exceeded"),
             F.when(allergens.isNotNull(), _mentioned(self.terms, allergens)).alias("terms"),
-            _mentioned(self.tags, F.col("countries_tags")).alias("tags") if self.tags else F.lit(None).cast("array<int>").alias("tags"),
+            (_mentioned(self.tags, F.col("countries_tags")) if self.tags else F.lit(None).cast("array<int>")).alias("tags"),
         )
 
     def suited(self, kinds: Column) -> Column:
@@ -124,13 +124,28 @@ def _mentioned(words: list[str], text: Column) -> Column:
 
 
 def code_kinds(rows: DataFrame, entries: Sequence[Entry]) -> DataFrame:
-    """One row per code: code and kinds, the distinct kinds of its rows."""
-    return (
-        rows.select("code", Kinds(entries).kind().alias("kind"))
-        .distinct()
-        .groupBy("code")
-        .agg(F.sort_array(F.collect_list("kind")).alias("kinds"))
-    )
+    """One row per code: code and kinds, the distinct kinds of its rows.
+
+    Of rows that differ only in energy the lowest suits every entry that another does, so
+    they are merged before any is judged.
+    """
+    judge = Kinds(entries)
+    told_apart = ["code", "allergens", *(["countries_tags"] if judge.tags else [])]
+    lowest = rows.groupBy(*told_apart).agg(F.min("energy_kcal_100g").alias("energy_kcal_100g"))
+    return lowest.select("code", judge.kind().alias("kind")).groupBy("code").agg(F.sort_array(F.collect_set("kind")).alias("kinds"))
+
+
+def count_kinds(rows: DataFrame, entries: Sequence[Entry]) -> DataFrame:
+    """kinds, n (how many codes have them) and suited, the numbers of the entries they suit."""
+    return judge_kinds(code_kinds(rows, entries), entries)
+
+
+def judge_kinds(codes: DataFrame, entries: Sequence[Entry]) -> DataFrame:
+    """``count_kinds`` of the result of ``code_kinds``. The rows are few and each costs
+    much, so they are spread over the cores before they are judged."""
+    counted = codes.groupBy("kinds").agg(F.count(F.lit(1)).alias("n"))
+    spread = counted.repartition(codes.sparkSession.sparkContext.defaultParallelism)
+    return spread.withColumn("suited", Kinds(entries).suited(F.col("kinds")))
 
 
 def suited_codes(rows: DataFrame, entries: Sequence[Entry]) -> DataFrame:
@@ -202,13 +217,10 @@ def allergen_term_coverage(
     if not terms:
         return spark.createDataFrame([], schema)
     entries = [Entry(allergen_term=t) for _, t in terms]
-    judge = Kinds(entries)
-    counted = code_kinds(clean, entries).groupBy("kinds").agg(F.count(F.lit(1)).alias("n"))
-    suited = judge.suited(F.col("kinds"))
     mentioned = F.flatten(F.transform("kinds", lambda k: F.coalesce(k["terms"], F.array().cast("array<int>"))))
-    numbered = F.posexplode(_literals(judge.demands[1], "int")).alias("idx", "term")
-    per_kind = counted.select(
-        "n", suited.alias("suited"), mentioned.alias("mentioned"),
+    numbered = F.posexplode(_literals(Kinds(entries).demands[1], "int")).alias("idx", "term")
+    per_kind = count_kinds(clean, entries).select(
+        "n", "suited", mentioned.alias("mentioned"),
         F.exists("kinds", lambda k: k["terms"].isNull()).alias("unknown"),
     )
     return (
@@ -274,9 +286,7 @@ def profile_pool_sizes(clean: DataFrame, user_profiles: DataFrame, menu_size: in
     profiles = collect_profiles(user_profiles)
     if not profiles:
         return spark.createDataFrame([], schema)
-    judge = Kinds(profiles)
-    per_kind = code_kinds(clean, profiles).groupBy("kinds").agg(F.count(F.lit(1)).alias("n"))
-    found = per_kind.select("n", F.explode(judge.suited(F.col("kinds"))).alias("idx")).groupBy("idx").agg(F.sum("n").alias("n"))
+    found = count_kinds(clean, profiles).select("n", F.explode("suited").alias("idx")).groupBy("idx").agg(F.sum("n").alias("n"))
     counted = (
         spark.range(len(profiles))
         .select(F.col("id").cast("int").alias("idx"))
