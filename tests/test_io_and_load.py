@@ -17,7 +17,7 @@ from pantry.operators.compare import same_rows
 from pantry.operators.integrity import IntegrityError
 from pantry.operators.warehouse import menu_energy_by_user
 from pantry.plans import catalogue, dimensions, menus
-from pantry.plans.pipeline import run_menu_job
+from pantry.plans.pipeline import run_menu_job, split_storable
 from pantry.schemas import MENU_DAYS_SCHEMA, RAW_COLUMNS
 from pantry.sources import jdbc
 from pantry.sources.delimited import read_delimited, write_delimited
@@ -155,12 +155,18 @@ def test_stopped_load_is_completed_without_duplicate_keys(spark, small_dir, tmp_
     t = Tables(spark, small_dir)
     root = str(tmp_path / "wh")
     store = ParquetWarehouse(spark, root)
-    alloc = allocate_menus(clean_products(t.food_products), t.users, t.regimes, t.allergies)
+    alloc = allocate_menus(split_storable(clean_products(t.food_products))[0], t.users, t.regimes, t.allergies)
     staged = {"menus": alloc.menus, "products": alloc.products, "menu_days": alloc.menu_days}
     store.stage("r1", staged, alloc.failures)
-    # The load stops after writing the menus table.
-    store.append_missing("menus", spark.read.parquet(store.run_path("r1", "menus")))
-    run_menu_job(t.food_products, t.users, t.regimes, t.allergies, root)
+    # The load stopped after writing the menus and the products, and one was renamed since.
+    spark.read.parquet(store.run_path("r1", "menus")).write.parquet(store.path("menus"))
+    chosen = spark.read.parquet(store.run_path("r1", "products"))
+    chosen.withColumn("product_name", F.concat("product_name", F.lit("!"))).limit(20).write.parquet(store.path("products"))
+    added = run_menu_job(t.food_products, t.users, t.regimes, t.allergies, root)
+    assert added.completed_runs == ["r1"]
+    assert same_rows(added.menu_days, store.table("menu_days"))
+    products = store.table("products")
+    assert products.count() == products.select("id").distinct().count() == 5 * added.menu_days.count()
     menus_t, days_t = store.table("menus"), store.table("menu_days")
     assert menus_t.count() == menus_t.select("id").distinct().count()
     assert days_t.count() == days_t.select("id").distinct().count()

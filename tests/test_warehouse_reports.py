@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from pantry.operators import integrity, warehouse
 from pantry.operators.cleaning import cache_catalogue, clean_products
@@ -128,6 +129,33 @@ def test_a_database_load_that_breaks_a_rule_writes_nothing(spark, tmp_path, bad)
     assert {n: sorted(database.table(n).collect()) for n in before} == before
 
 
+def test_readers_see_all_tables_of_a_load_or_none(spark, tmp_path, monkeypatch):
+    """The load is stopped before each of its writes in turn, then completed."""
+    users = {"users": spark.createDataFrame([(7,), (8,)], "id long")}
+    store = ParquetWarehouse(spark, str(tmp_path / "w"))
+    for name, rows in run_tables(spark).items():
+        rows.write.parquet(store.path(name))
+    store.stage("two", run_tables(spark, user=8, menu=2), spark.createDataFrame([], "user_id long, reason string"))
+    write, stops = DataFrameWriter.parquet, 0
+    while store.staged_runs():
+        left = iter(range(stops))
+
+        def parquet(writer, *args, **kwargs):
+            if next(left, None) is None:
+                raise InterruptedError
+            write(writer, *args, **kwargs)
+
+        monkeypatch.setattr(DataFrameWriter, "parquet", parquet)
+        try:
+            store.complete_staged_runs(users)
+        except InterruptedError:
+            assert [store.table(n).count() for n in ("menus", "products", "menu_days")] == [1, 5, 1]
+        monkeypatch.setattr(DataFrameWriter, "parquet", write)
+        stops += 1
+    assert [store.table(n).count() for n in ("menus", "products", "menu_days")] == [2, 10, 2]
+    assert stops > 6
+
+
 def test_long_names_are_left_out_and_recorded(spark):
     storable, left_out = split_storable(versions(spark, (1, "x" * 255, 5.0, None, 1), (2, "x" * 256, 5.0, None, 1)))
     assert [r["code"] for r in storable.collect()] == [1]
