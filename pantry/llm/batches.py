@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -25,3 +27,16 @@ def small_batches(
             held += size
         if begin < len(sizes):
             yield batch.slice(begin)
+
+
+@contextmanager
+def without_cycle_search() -> Iterator[None]:
+    """Keeps Python from searching for unused cycles of objects, which takes a third of the
+    time where millions of strings are made and no cycles. Also usable as a decorator."""
+    was_on = gc.isenabled()
+    gc.disable()
+    try:
+        yield
+    finally:
+        if was_on:
+            gc.enable()

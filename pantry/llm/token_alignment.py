@@ -34,7 +34,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
-from pantry.llm.batches import small_batches
+from pantry.llm.batches import small_batches, without_cycle_search
+from pantry.llm.token_files import byte_alphabet
 from pantry.session import cut_lineage
 from pantry.sources.tables import read_table
 
@@ -55,14 +56,6 @@ def default_vocabularies() -> tuple[str, str]:
     return os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model")
 
 
-def byte_alphabet() -> dict[str, int]:
-    """The characters that stand for bytes in a byte-level vocabulary: printable Latin-1
-    characters for themselves, the others by characters from U+0100 on."""
-    plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    others = [b for b in range(256) if b not in set(plain)]
-    return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
-
-
 def groups_of(a_sizes: list[int], b_sizes: list[int]) -> Iterator[tuple[int, int, int]]:
     """Where groups end in two token lists that cover the same bytes, given the bytes of
     each token: the end in bytes, in tokens of A and in tokens of B."""
@@ -146,6 +139,7 @@ class Aligner:
                 first_i, first_j, at = i, j, at + 1
                 groups, links = [], array("q")
 
+    @without_cycle_search()
     def texts(self, texts: list[str | None]) -> list[tuple]:
         """For each text its groups, its links and its numbers of A and B tokens."""
         cut = [_CUT.split(t) if t else [] for t in texts]

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from pantry.llm.batches import small_batches
+from pantry.llm.batches import small_batches, without_cycle_search
 from pantry.session import scratch_dir
 from pantry.sources.tables import read_table
 
@@ -35,6 +35,8 @@ from pantry.sources.tables import read_table
 _KEPT_WORDS = 1_000_000
 _UNEVEN = re.compile(r" \s| $")
 _WORD_START = re.compile(r" (?=\S)")
+#: Latin letters end before this character; a run of them is one word to the tokenizer.
+_LATIN_END = "\u0250"
 _MARKS = "!\"#$%&()*+,-./:;<=>?@[]^_`{|}~"
 #: The four lengths that each control byte stands for.
 _LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1
@@ -45,6 +47,14 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def byte_alphabet() -> dict[str, int]:
+    """The characters that stand for bytes in a byte-level vocabulary: printable Latin-1
+    characters for themselves, the others by characters from U+0100 on."""
+    plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [b for b in range(256) if b not in set(plain)]
+    return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
+
+
 def split_words(text: str) -> list[str]:
     """``text`` cut at each blank that a word follows, without those blanks. A byte-level
     tokenizer never joins characters across such a place, so each part can be encoded by
@@ -58,10 +68,15 @@ class WordIds(dict):
 
     def __init__(self, tokenizer: Tokenizer, blank: str = "", bare: WordIds | None = None):
         self.tokenizer, self.blank, self.bare = tokenizer, blank, self if bare is None else bare
+        self.merge, self.shown = tokenizer.model.tokenize, {b: c for c, b in byte_alphabet().items()}
 
     def __missing__(self, word: str) -> bytes:
         stem = word.rstrip(_MARKS)
-        if stem != word and stem[-1:].isalpha():
+        if word.isalpha() and max(word) < _LATIN_END:
+            # One word: its bytes go straight to merging, without being split first.
+            shown = (self.blank + word).encode().decode("latin-1").translate(self.shown)
+            ids = array("I", [t.id for t in self.merge(shown)]).tobytes()
+        elif stem != word and stem[-1:].isalpha():
             ids = self[stem] + self.bare[word[len(stem) :]]
         elif "\n" in word and _even_lines(lines := word.split("\n")):
             feed = self.bare["\n"]
@@ -94,6 +109,7 @@ def _word_ids(tokenizer: str) -> tuple[WordIds, WordIds]:
     return _known[key]
 
 
+@without_cycle_search()
 def encode_texts(texts: list[str | None], tokenizer: str) -> list[bytes]:
     """The token ids of each text as little-endian unsigned 32-bit integers."""
     first, later = _word_ids(tokenizer)
@@ -223,7 +239,7 @@ def write_token_files(encoded: DataFrame, path: str) -> None:
     row = "file long, doc_id long, n_tokens long, control binary, data binary"
     (
         encoded.mapInArrow(run, row)
-        .repartition("file")
+        .repartitionById(files, F.col("file").cast("int"))
         .sortWithinPartitions("file", "doc_id")
         .mapInArrow(number, f"{row}, before long")
         .sortWithinPartitions("file", "doc_id")
