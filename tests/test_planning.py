@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pantry.functions.keys import seeded_key
 from pantry.operators.allocation import Demand, plan_takes
 from pantry.operators.ranking import rank_in_groups
+from pantry.operators.supply import unfilled_needs
 
 @st.composite
 def instances(draw):
@@ -52,6 +53,22 @@ def test_plan_is_exclusive_complete_and_maximal(inst):
             assert left < d.size, f"{d} was not served with {left} codes free"
 
 
+@settings(max_examples=300, deadline=None)
+@given(instances())
+def test_missing_codes_are_the_least_and_further_codes_help_short_profiles_only(inst):
+    supply, members, demands = inst
+    needs = [sum(d.size * d.users for d in demands if d.profile == j) for j in range(1 + max(d.profile for d in demands))]
+
+    def least(supply, members):
+        """The most that any set of profiles needs beyond all codes that suit one of them."""
+        sets = [[j for j in range(len(needs)) if chosen >> j & 1] for chosen in range(2 ** len(needs))]
+        return max(sum(needs[j] for j in js) - sum(n for n, ms in zip(supply, members) if set(ms) & set(js)) for js in sets)
+
+    missing, short = unfilled_needs(supply, members, needs)
+    assert missing == least(supply, members)
+    assert short == {j for j in range(len(needs)) if least([*supply, 1], [*members, [j]]) == missing - 1}
+
+
 def test_range_split_ranks_equal_a_plain_window(spark):
     # Made-up rows: group 0 holds most rows, as a hot group would.
     rows = [(0 if i % 10 else 1 + i % 3, i) for i in range(3000)]
