@@ -9,6 +9,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from pantry.__main__ import main
 from pantry.operators import catalogue_sql as CS
 from pantry.operators import integrity as I
 from pantry.operators.allocation import allocate_menus
@@ -77,7 +78,7 @@ def test_jdbc_table_query_and_append(spark, odd_dir):
         spark, url, "USERS", DERBY, partition_column="id", lower_bound=0, upper_bound=200, num_partitions=4
     )
     assert parted.rdd.getNumPartitions() == 4 and same_rows(parted, t.users)
-    caps = jdbc.scan_jdbc_query(spark, url, jdbc.user_caps_query(), DERBY)
+    caps = jdbc.scan_jdbc_query(spark, url, jdbc.user_caps_query(spark, url), DERBY)
     from pantry.operators.profiles_sql import USER_CAPS_SQL
 
     assert rows_of_spark(caps) == rows_of_duck(duck(odd_dir), USER_CAPS_SQL)
@@ -151,6 +152,18 @@ def test_load_twice_adds_nothing_and_keys_stay_unique(spark, small_dir, tmp_path
     assert report.isEmpty()
 
 
+def test_the_job_runs_from_the_command_line(spark, small_dir, tmp_path, capsys):
+    write_delimited(Tables(spark, small_dir).food_products.coalesce(1), str(tmp_path / "export"), "\t")
+    main([str(tmp_path / "export"), small_dir, str(tmp_path / "w")])
+    menus_made = ParquetWarehouse(spark, str(tmp_path / "w")).table("menus").count()
+    assert menus_made and f": {menus_made} menus added" in capsys.readouterr().out
+
+
+def test_queries_are_quoted_as_the_database_takes_them(spark):
+    assert "u.`id` AS `user_id`" in jdbc.user_caps_query(spark, "jdbc:mysql://host/menus")
+    assert 'u."id" AS "user_id"' in jdbc.user_caps_query(spark, "jdbc:derby:memory:x")
+
+
 def test_stopped_load_is_completed_without_duplicate_keys(spark, small_dir, tmp_path):
     t = Tables(spark, small_dir)
     root = str(tmp_path / "wh")
