@@ -42,7 +42,7 @@ from pantry.sources.tables import read_table
 #: Pairs of ids whose counts every worker holds.
 COMMON_PAIRS = 500_000
 #: Stretches that a worker keeps from batch to batch.
-_KEPT = 200_000
+_KEPT = 120_000
 #: Pairs counted in memory before a task passes them on.
 _COUNTED = 2_000_000
 _CUT = re.compile(r"(?<=\S) (?=.)", re.DOTALL)
