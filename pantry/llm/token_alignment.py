@@ -34,7 +34,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
-from pantry.llm.batches import small_batches, without_cycle_search
+from pantry.llm.batches import small_batches
 from pantry.llm.token_files import byte_alphabet
 from pantry.session import cut_lineage
 from pantry.sources.tables import read_table
@@ -42,7 +42,9 @@ from pantry.sources.tables import read_table
 #: Pairs of ids whose counts every worker holds.
 COMMON_PAIRS = 500_000
 #: Stretches that a worker keeps from batch to batch.
-_KEPT = 120_000
+_KEPT = 60_000
+#: Bytes of text aligned at once.
+_TEXT_BYTES = 500_000
 #: Pairs counted in memory before a task passes them on.
 _COUNTED = 2_000_000
 _CUT = re.compile(r"(?<=\S) (?=.)", re.DOTALL)
@@ -139,7 +141,6 @@ class Aligner:
                 first_i, first_j, at = i, j, at + 1
                 groups, links = [], array("q")
 
-    @without_cycle_search()
     def texts(self, texts: list[str | None]) -> list[tuple]:
         """For each text its groups, its links and its numbers of A and B tokens."""
         cut = [_CUT.split(t) if t else [] for t in texts]
@@ -170,7 +171,7 @@ def align_tokens(
         if key not in _aligners:
             _aligners.clear()
             _aligners[key] = Aligner(*shared.value)
-        for batch in small_batches(batches):
+        for batch in small_batches(batches, most=_TEXT_BYTES):
             said, links, n_a, n_b = zip(*_aligners[key].texts(batch.column("text").to_pylist()))
             numbers = [n_a, n_b, [s.count("|") for s in said], [len(x) // 8 for x in links]]
             yield pa.RecordBatch.from_arrays(
