@@ -19,7 +19,8 @@ form do not. Template windows with fewer than four plain words are too common to
 for; such passages are found by their own words.
 
 Items shorter than ``RUN`` words must be held whole, those under eleven words also with
-their own values. So an item of a single word marks every document with that word.
+their own values. Items of one or two words, such as "Yes", say nothing inside a sentence:
+they only count where they fill a whole line or sentence.
 
 Null texts and items without words hold nothing and are in nothing. An empty benchmark
 leaves all documents clean.
@@ -40,6 +41,10 @@ STEP = 4
 PLAIN_WORDS = 4
 #: The shortest passage that always has a whole window at one of every ``STEP`` words.
 SURE = WINDOW + STEP - 1
+#: Words from which an item counts anywhere in a text.
+TELLING = 3
+#: Words of a document whose hits with one item are compared together.
+STRETCH = 10_000
 #: Benchmark windows (about 30 bytes each) up to which they are sent to all tasks.
 BROADCAST_WINDOWS = 1_000_000
 
@@ -51,6 +56,7 @@ UNITS = (
 # Put before a capitalised word inside a sentence: such words are names.
 _MARK = "\ue000"
 _NAME_START = r"(?=\p{Lu}\p{Ll})(?<=[\p{L}\p{N},;:)](?:\x20|\r?\n))"
+_LINE_END, _SENTENCE_END = r"[\r\n]+", r"[\r\n]+|(?<=[.!?])\s+"
 _WORD = rf"{_MARK}?\p{{L}}+|\p{{N}}+(?:[.,]\p{{N}}+)*|[%$€£]"
 
 
@@ -84,6 +90,13 @@ def _windows(words: str, step: int, width: int | Column = WINDOW) -> Column:
     )
 
 
+def _short_lines(text: Column) -> Column:
+    """The words of each line and sentence of ``text`` that has fewer than ``TELLING``."""
+    parts = F.array_union(F.split(text, _LINE_END), F.split(text, _SENTENCE_END))
+    words = F.transform(parts, lambda p: F.transform(F.regexp_extract_all(p, F.lit(_WORD), F.lit(0)), plain_word))
+    return F.array_distinct(F.filter(words, lambda w: F.size(w).between(1, TELLING - 1)))
+
+
 def _forms(marked: str) -> list[Column]:
     return [F.transform(marked, plain_word).alias("words"), F.transform(marked, template).alias("templates")]
 
@@ -111,14 +124,15 @@ def find_contamination(
     )
     searched = F.when(length < SURE, _windows("words", 1, length)).otherwise(F.concat(telling, _windows("words", 1)))
     keys = cut_lineage(
-        items.select("item_id", (length < SURE).alias("whole"), F.explode(searched).alias("w"))
+        items.filter(length >= TELLING)
+        .select("item_id", (length < SURE).alias("whole"), F.explode(searched).alias("w"))
         .select(F.col("w.key").alias("key"), "item_id", "whole", F.col("w.at").alias("item_at"))
         .distinct(),
         "benchmark-windows",
     )
     small = keys.limit(BROADCAST_WINDOWS + 1).count() <= BROADCAST_WINDOWS
     texts = docs.select(F.col(id_col).alias("id"), F.col(text).alias("text"))
-    probes = [_windows("templates", STEP), _windows("words", STEP), *(_windows("words", 1, n) for n in lengths)]
+    probes = [_windows("templates", STEP), _windows("words", STEP), *(_windows("words", 1, n) for n in lengths if n >= TELLING)]
     seen = (
         texts.select("id", split_words(F.col("text")).alias("marked"))
         .select("id", *_forms("marked"))
@@ -129,32 +143,43 @@ def find_contamination(
     shift = F.col("at") - F.col("item_at")
     hits = cut_lineage(
         seen.join(F.broadcast(keys) if small else keys, "key")
-        .groupBy("id", "item_id", F.when(~F.col("whole"), shift).alias("place"))
-        .agg(F.min(shift).alias("shift")),
+        .groupBy("id", "item_id", F.when(~F.col("whole"), F.floor(shift / STRETCH)).alias("place"))
+        .agg(F.collect_set(F.when(~F.col("whole"), shift)).alias("shifts"), F.min(shift).alias("first"))
+        .select("id", "item_id", F.when(F.size("shifts") > 0, F.col("shifts")).otherwise(F.array("first")).alias("shifts")),
         "benchmark-hits",
     )
+    # A text is split once for all places of a stretch; each place goes on with its own words.
+    held = F.transform(
+        "shifts",
+        lambda s: F.struct(s.alias("shift"), F.slice("said", F.greatest(s, F.lit(0)) + 1, length).alias("said")),
+    )
     aligned = (
         hits.join(texts, "id")
-        .select("id", "item_id", "shift", split_words(F.col("text")).alias("said"))
+        .select("id", "item_id", "shifts", split_words(F.col("text")).alias("said"))
         .join(F.broadcast(items) if small else items, "item_id")
+        .select("id", "item_id", "words", "templates", F.explode(held).alias("hit"))
+        .select("id", "item_id", "words", "templates", "hit.*")
         .select("id", "item_id", _stretches(_align("said", "words", "templates", "shift"), F.least(F.lit(run), length)).alias("found"))
         .filter(F.size("found") > 0)
+        .select("id", "item_id", F.exists("found", lambda s: F.forall(s, lambda p: p["said"] == p["asked"])).alias("verbatim"))
     )
+    if any(n < TELLING for n in lengths):
+        lines = texts.select("id", F.explode(_short_lines(F.col("text"))).alias("words"))
+        filled = lines.join(items.filter(length < TELLING).select("item_id", "words"), "words")
+        aligned = aligned.unionAll(filled.select("id", "item_id", F.lit(True)))
     return (
         aligned.groupBy("id")
-        .agg(
-            F.sort_array(F.collect_set("item_id")).alias("items"),
-            F.max(F.exists("found", lambda s: F.forall(s, lambda p: p["said"] == p["asked"]))).alias("verbatim"),
-        )
+        .agg(F.sort_array(F.collect_set("item_id")).alias("items"), F.max("verbatim").alias("verbatim"))
         .withColumnRenamed("id", id_col)
     )
 
 
 def _align(said: str, asked: str, templates: str, shift: str) -> Column:
-    """Pairs of words that meet when the item starts ``shift`` words into the document."""
+    """Pairs of words that meet when the item starts ``shift`` words into the document;
+    ``said`` are the document's words from there on."""
     skip = F.greatest(-F.col(shift), F.lit(0))
-    length = F.least(F.size(said) - F.greatest(F.col(shift), F.lit(0)), F.size(asked) - skip)
-    mine = F.slice(said, F.greatest(F.col(shift), F.lit(0)) + 1, length)
+    length = F.least(F.size(said), F.size(asked) - skip)
+    mine = F.slice(said, 1, length)
     theirs = F.slice(F.arrays_zip(F.col(asked).alias("word"), F.col(templates).alias("template")), skip + 1, length)
     return F.zip_with(
         mine,
