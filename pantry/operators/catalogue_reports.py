@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pantry.operators.cleaning import (
@@ -117,3 +117,42 @@ def product_allergen_tags(clean: DataFrame) -> DataFrame:
         .groupBy("tag")
         .agg(F.count(F.lit(1)).alias("codes"))
     )
+
+
+def _plain_words(text: Column) -> Column:
+    """The runs of letters and digits of ``text``, in lower case, joined by single blanks."""
+    return F.lower(F.array_join(F.regexp_extract_all(text, F.lit(r"[\p{L}\p{Nd}]+"), F.lit(0)), " "))
+
+
+def undeclared_allergens(rows: DataFrame) -> DataFrame:
+    """Codes with an allergen that a row's ingredients name and that row's tags leave out.
+
+    ``rows``: code, allergens, ingredients_text. Allergens are those that any row's tags
+    give, without their language prefix. Each stretch of ingredient words as long as some
+    allergen meets the allergens by equality, so no row is compared with all of them. NULL
+    texts name nothing.
+    """
+    own = F.transform(
+        F.split(F.coalesce("allergens", F.lit("")), ","), lambda tag: _plain_words(F.regexp_replace(tag, r"^[^:]*:", ""))
+    )
+    known = cut_lineage(
+        rows.select("allergens").distinct().select(F.explode(own).alias("allergen")).filter("allergen <> ''").distinct(),
+        "allergens",
+    )
+    lengths = known.select(F.size(F.split("allergen", " ")).alias("n")).agg(F.sort_array(F.collect_set("n")).alias("lengths"))
+    said = rows.filter("ingredients_text IS NOT NULL").select(
+        "code", own.alias("own"), F.split(_plain_words(F.col("ingredients_text")), " ").alias("words")
+    )
+
+    def stretches(n: Column) -> Column:
+        last = F.size("words") - n + 1
+        starts = F.when(last > 0, F.sequence(F.lit(1), last)).otherwise(F.array().cast("array<int>"))
+        return F.transform(starts, lambda i: F.array_join(F.slice("words", i, n), " "))
+
+    named = F.flatten(F.transform(F.array(*[F.lit(n) for n in lengths.first()["lengths"]]).cast("array<int>"), stretches))
+    return (
+        said.select("code", F.explode(F.array_except(named, "own")).alias("allergen"))
+        .join(known, "allergen", "left_semi")
+        .select("code", "allergen")
+        .distinct()
+    )

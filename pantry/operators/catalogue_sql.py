@@ -147,3 +147,17 @@ STAMPED_CLEAN_ROWS_SQL = f"""WITH {_parsed_cte(
     "THEN TRY_CAST(trim(last_modified_t) AS BIGINT) END AS last_modified_t")}
 SELECT {_ROUNDED}, last_modified_t FROM parsed
 WHERE {_ALL_RULES} AND last_modified_t IS NOT NULL"""
+
+
+def _plain_words(text: str) -> str:
+    return f"lower(array_to_string(regexp_extract_all({text}, '[\\p{{L}}\\p{{Nd}}]+'), ' '))"
+
+
+_TAG_WORDS = _plain_words("regexp_replace(t, '^[^:]*:', '')")
+UNDECLARED_ALLERGENS_SQL = f"""WITH {_parsed_cte(', ingredients_text')},
+  said AS (SELECT code, string_split(coalesce(allergens, ''), ',') AS tags, {_plain_words('ingredients_text')} AS words
+    FROM parsed WHERE {_ALL_RULES}),
+  listed AS (SELECT code, words, list_transform(tags, lambda t: {_TAG_WORDS}) AS own FROM said),
+  known AS (SELECT DISTINCT unnest(own) AS allergen FROM listed)
+SELECT DISTINCT code, allergen FROM listed JOIN known
+  ON allergen <> '' AND contains(' ' || words || ' ', ' ' || allergen || ' ') AND NOT list_contains(own, allergen)"""

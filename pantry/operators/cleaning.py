@@ -187,6 +187,12 @@ def dated_versions(raw: DataFrame, tag: str = DEFAULT_COUNTRY_TAG) -> DataFrame:
     return round_nutrients(parsed.filter(clean_rule(tag) & F.col("last_modified_t").isNotNull()))
 
 
+def ingredient_versions(raw: DataFrame, tag: str = DEFAULT_COUNTRY_TAG) -> DataFrame:
+    """Code, allergens and ingredients_text of the clean rows, copies included."""
+    parsed = raw.select(*parsed_columns(raw), raw_column(raw, "ingredients_text").alias("ingredients_text"))
+    return parsed.filter(clean_rule(tag)).select("code", "allergens", "ingredients_text")
+
+
 def newest_per_code(rows: DataFrame) -> DataFrame:
     """One row per code: the largest last_modified_t, ties broken by the
     largest row, so the result does not depend on row order. ``max`` over a

@@ -112,6 +112,11 @@ def product_allergen_tags(spark: SparkSession, folder: str) -> DataFrame:
     return reports.product_allergen_tags(clean_versions(spark, folder))
 
 
+def undeclared_allergens(spark: SparkSession, folder: str) -> DataFrame:
+    """Products whose ingredients name an allergen that their tags, which menus trust, omit."""
+    return reports.undeclared_allergens(C.ingredient_versions(raw_catalogue(spark, folder)))
+
+
 def sample_rows(spark: SparkSession, folder: str, fraction: float = 0.1, seed: int = 42) -> DataFrame:
     """A seeded sample of the clean catalogue, each row kept with ``fraction``.
 

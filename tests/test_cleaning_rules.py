@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pantry.operators import cleaning as C
+from pantry.operators.catalogue_reports import undeclared_allergens
 from pantry.operators.eligibility import profile_condition
 from pantry.schemas import RAW_COLUMNS
 
@@ -144,3 +145,13 @@ def test_profile_eligibility(spark, energy, allergens, cap, term, expected):
     )
     got = df.select(F.coalesce(profile_condition(cap, term), F.lit(False)).alias("ok")).first().ok
     assert got is expected
+
+
+def test_undeclared_allergens_are_whole_words_of_the_same_row(spark):
+    rows = [
+        (1, "en:milk", "Salt, Sesame seeds; MILK"), (2, "en:sesame-seeds, fr:Nuts,,:", "hazelnuts"), (3, None, "sesame. SEEDS"),
+        (3, "en:nuts", None), (4, "", "nuts"), (4, "nuts", "nuts"), (5, None, "sesame oil seeds"), (6, "en:milk", ""),
+    ]
+    found = undeclared_allergens(spark.createDataFrame(rows, "code long, allergens string, ingredients_text string"))
+    assert sorted(tuple(r) for r in found.collect()) == [(1, "sesame seeds"), (3, "sesame seeds"), (4, "nuts")]
+    assert undeclared_allergens(spark.createDataFrame(rows[4:5], "code long, allergens string, ingredients_text string")).count() == 0
