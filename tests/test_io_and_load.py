@@ -58,6 +58,26 @@ def test_catalogue_export_round_trip(spark, odd_dir, tmp_path):
     assert rows_of_spark(back) == rows_of_duck(duck(odd_dir), CS.RAW_CATALOGUE_SQL)
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_one_large_file_is_read_by_many_tasks(spark, tmp_path, line_end):
+    # Made-up records: line breaks, doubled and stray quotes, and a field longer than a block.
+    texts = ["plain", 'say ""hi""', "two\nlines", '\n""\n', "a\tb", "", "\n".join(["long"] * 3000)]
+    records = [(str(i), texts[i % 6] if i % 500 else texts[6], '5" pipe') for i in range(4000)]
+    lines = ["id\ttext\tnote", *[f'{i}\t"{text}"\t{note}' for i, text, note in records]]
+    (tmp_path / "export.tsv").write_bytes((line_end.join(lines) + line_end).encode())
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "10000")
+    try:
+        back = read_delimited(spark, str(tmp_path / "export.tsv"), large_file=10_000)
+        got = Counter(tuple(r) for r in back.collect())
+        whole = read_delimited(spark, str(tmp_path / "export.tsv"))
+        assert got == Counter(tuple(r) for r in whole.collect())
+        assert got == Counter((i, text.replace('""', '"'), note) for i, text, note in records)
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    staged = {row[0] for row in back.select(F.input_file_name()).distinct().collect()}
+    assert len(staged) > 4
+
+
 def test_seed_files_round_trip_exactly(spark, odd_dir, tmp_path):
     report = dimensions.seed_dimensions(spark, odd_dir, str(tmp_path / "seeds")).collect()
     assert {r.table_name for r in report} == {"users", "regimes", "allergies", "countries"}
