@@ -109,6 +109,19 @@ def test_jdbc_table_query_and_append(spark, odd_dir):
     assert twice == Counter({k: 2 * v for k, v in once.items()})
 
 
+def test_the_quarantine_reads_the_export_once(spark, small_dir, tmp_path):
+    read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    raw = Tables(spark, small_dir).food_products
+    catalogue.split_and_write(raw.mapInArrow(count, raw.schema), str(tmp_path / "clean"), str(tmp_path / "quarantine"))
+    assert read.value == raw.count()
+
+
 def test_quarantine_and_kept_rows_partition_the_export(spark, odd_dir, tmp_path):
     rejected = catalogue.quarantine_bad_products(spark, odd_dir, str(tmp_path / "q"))
     kept = read_latest(spark, str(tmp_path / "q" / "clean"))
