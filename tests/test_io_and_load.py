@@ -3,10 +3,14 @@ queries whose choice is open (quarantine, sampling, picking, numbering)."""
 
 from __future__ import annotations
 
+import os
+import subprocess
+import sys
 import uuid
 from collections import Counter
 
 import pytest
+from pyspark.serializers import CloudPickleSerializer
 from pyspark.sql import functions as F
 
 from pantry.__main__ import main
@@ -20,7 +24,7 @@ from pantry.operators.warehouse import menu_energy_by_user
 from pantry.plans import catalogue, dimensions, menus
 from pantry.plans.pipeline import run_menu_job, split_storable
 from pantry.schemas import MENU_DAYS_SCHEMA, RAW_COLUMNS
-from pantry.sources import jdbc
+from pantry.sources import delimited, jdbc
 from pantry.sources.delimited import read_delimited, write_delimited
 from pantry.sources.tables import Tables
 from pantry.sources.versioned import read_latest
@@ -78,6 +82,23 @@ def test_one_large_file_is_read_by_many_tasks(spark, tmp_path, line_end):
     assert len(staged) > 4
 
 
+def test_large_files_are_read_by_workers_without_this_package(tmp_path):
+    # A made-up record with a line break.
+    sent = CloudPickleSerializer().dumps((delimited._block_ends("\t"), delimited._block_records("\t", True, {("f", 0): False})))
+    worker = '''
+import pickle, sys
+import pyarrow as pa
+ends, records = pickle.load(sys.stdin.buffer)
+block = pa.RecordBatch.from_pydict({"file": ["f"] * 3, "start": [0] * 3, "line": ["id", '"two', 'lines"']})
+print([b.to_pylist() for f in (ends, records) for b in f(iter([block]))], "pantry" in sys.modules)
+'''
+    env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
+    ran = subprocess.run([sys.executable, "-c", worker], input=sent, capture_output=True, cwd=tmp_path, env=env)
+    ends = [{"file": "f", "start": 0, "outside": False, "inside": False}]
+    records = [{"file": "f", "start": 0, "opens": None, "record": '"two\nlines"'}]
+    assert ran.stdout.decode().strip() == f"{[ends, records]} False", ran.stderr.decode()
+
+
 def test_seed_files_round_trip_exactly(spark, odd_dir, tmp_path):
     report = dimensions.seed_dimensions(spark, odd_dir, str(tmp_path / "seeds")).collect()
     assert {r.table_name for r in report} == {"users", "regimes", "allergies", "countries"}
